@@ -59,11 +59,14 @@ def round_half_up(value: Column, places: int) -> Column:
 def ratio_rounded(num: Column, den: Column, places: int, scale: float = 1) -> Column:
     """``scale * num / den`` rounded half away from zero, computed in decimal.
 
-    NULL when ``den`` is 0 or NULL. The division is decimal, so values that sit
+    NULL when ``den`` is 0 or NULL. Operands are narrow decimals so the quotient
+    keeps 18 decimal places (a ``decimal(38,0)`` quotient keeps only 6, and
+    rounding twice can move a value such as 0.27294 to 0.2730); values that sit
     exactly on a rounding boundary (1/8 = 0.125) round as written.
     """
-    n = num.cast(EXACT) * F.lit(int(scale)).cast(EXACT) if scale != 1 else num.cast(EXACT)
-    q = F.try_divide(n, den.cast(EXACT))
+    q = F.try_divide(num.cast("decimal(20,0)"), den.cast("decimal(20,0)"))
+    if scale != 1:
+        q = q * F.lit(int(scale))
     return F.round(q, places).cast("double")
 
 
@@ -84,7 +87,8 @@ def exact_mean(value: str | Column, places: int | None = None) -> Column:
     n = F.count(v)
     if places is None:
         return F.try_divide(s.cast("double"), n.cast("double"))
-    return F.round(F.try_divide(s.cast("decimal(30,0)"), n.cast("decimal(20,0)")), places).cast(
+    # decimal(22,0) / decimal(16,0) keeps 16 decimal places before rounding.
+    return F.round(F.try_divide(s.cast("decimal(22,0)"), n.cast("decimal(16,0)")), places).cast(
         "double"
     )
 

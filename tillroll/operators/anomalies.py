@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import moments_stddev
+from tillroll.sources.panel import CURRENT_PANEL_CTE
 
 EXACT = "decimal(38,0)"
 
@@ -99,3 +100,17 @@ def level_shifts(
         .drop("_best")
         .withColumn("direction", F.when(F.col("after_mean") > F.col("before_mean"), "up").otherwise("down"))
     )
+
+
+# Reference SQL (DuckDB), used by the tests.
+SALES_ANOMALIES_SQL = f"""
+WITH {CURRENT_PANEL_CTE},
+u AS (SELECT store, date, sales FROM panel WHERE open = 1 AND sales IS NOT NULL),
+h AS (
+  SELECT *, count(sales) OVER w AS n, avg(sales) OVER w AS trailing_mean,
+    stddev_samp(sales) OVER w AS trailing_stddev
+  FROM u WINDOW w AS (PARTITION BY store ORDER BY date ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING))
+SELECT store, date, sales, trailing_mean, trailing_stddev,
+  (sales - trailing_mean) / trailing_stddev AS z
+FROM h WHERE n >= 14 AND trailing_stddev > 0 AND abs((sales - trailing_mean) / trailing_stddev) > 4
+"""

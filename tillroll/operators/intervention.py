@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tillroll.functions import exact_mean, ratio_rounded, stable_avg
 from tillroll.operators.ranking import exact_ntile
 from tillroll.operators.segmentation import seasonality_strength, trend_slope
+from tillroll.operators.weekly import STORE_WEEK_CTE
 
 EXACT = "decimal(38,0)"
 
@@ -393,3 +394,202 @@ def lift_by_store_type(lift: DataFrame, master: DataFrame) -> DataFrame:
             _pct_positive(l).alias("pct_stores_positive_lift"),
         )
     )
+
+
+# Reference SQL (DuckDB), used by the tests. Residuals use the inner join of
+# store_week with its baseline rather than the window above.
+NAIVE_LIFT_CTE = f"""
+{STORE_WEEK_CTE},
+naive AS (
+  SELECT * FROM (
+    SELECT store,
+      count(*) FILTER (WHERE promo_week = 1) AS promo_weeks,
+      count(*) FILTER (WHERE promo_week = 0) AS nonpromo_weeks,
+      avg(weekly_sales) FILTER (WHERE promo_week = 1) AS promo_avg_weekly_sales,
+      avg(weekly_sales) FILTER (WHERE promo_week = 0) AS nonpromo_avg_weekly_sales
+    FROM sw GROUP BY store)
+  WHERE promo_weeks >= 5 AND nonpromo_weeks >= 5)
+"""
+
+NAIVE_LIFT_SQL = f"""
+WITH {NAIVE_LIFT_CTE}
+SELECT *, promo_avg_weekly_sales - nonpromo_avg_weekly_sales AS promo_lift FROM naive
+"""
+
+NAIVE_LIFT_TOP_SQL = f"""
+WITH {NAIVE_LIFT_CTE}
+SELECT *, promo_avg_weekly_sales - nonpromo_avg_weekly_sales AS promo_lift FROM naive
+ORDER BY promo_lift DESC NULLS LAST, store LIMIT 20
+"""
+
+NAIVE_LIFT_SHARE_SQL = f"""
+WITH {NAIVE_LIFT_CTE}
+SELECT count(*) AS stores_considered,
+  CASE WHEN count(*) > 0 THEN count(*) FILTER (
+    WHERE promo_avg_weekly_sales > nonpromo_avg_weekly_sales) END AS stores_where_promo_gt_nonpromo,
+  round(100.0 * count(*) FILTER (WHERE promo_avg_weekly_sales > nonpromo_avg_weekly_sales)
+        / nullif(count(*), 0), 2) AS pct_stores_promo_gt_nonpromo
+FROM naive
+"""
+
+MATCHED_CELLS_CTE = f"""
+{STORE_WEEK_CTE},
+cells AS (
+  SELECT * FROM (
+    SELECT store, week_of_year,
+      avg(weekly_sales) FILTER (WHERE promo_week = 1) AS promo_sales,
+      avg(weekly_sales) FILTER (WHERE promo_week = 0) AS non_promo_sales,
+      avg(weekly_sales) AS avg_sales,
+      count(*) FILTER (WHERE promo_week = 1) AS promo_weeks,
+      count(*) FILTER (WHERE promo_week = 0) AS nonpromo_weeks
+    FROM sw GROUP BY 1, 2)
+  WHERE promo_weeks >= 2 AND nonpromo_weeks >= 2
+    AND promo_sales IS NOT NULL AND non_promo_sales IS NOT NULL)
+"""
+
+MATCHED_CELLS_SQL = f"WITH {MATCHED_CELLS_CTE} SELECT * FROM cells"
+
+MATCHED_CELL_SHARE_SQL = f"""
+WITH {MATCHED_CELLS_CTE}
+SELECT count(*) AS store_woy_cells_considered,
+  CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE promo_sales > non_promo_sales) END
+    AS cells_where_promo_gt_nonpromo,
+  round(100.0 * count(*) FILTER (WHERE promo_sales > non_promo_sales) / nullif(count(*), 0), 2)
+    AS pct_cells_promo_gt_nonpromo
+FROM cells
+"""
+
+RESIDUALS_CTE = f"""
+{STORE_WEEK_CTE},
+baseline AS (
+  SELECT store, week_of_year, avg(weekly_sales) AS expected_sales
+  FROM sw WHERE promo_week = 0 AND holiday_week = 0 GROUP BY 1, 2),
+res AS (
+  SELECT sw.store, sw.year_week, sw.week_of_year, sw.weekly_sales, sw.promo_week, sw.holiday_week,
+    sw.state_holiday_type, sw.school_holiday_week, b.expected_sales,
+    sw.weekly_sales - b.expected_sales AS residual_sales
+  FROM sw JOIN baseline b ON b.store = sw.store AND b.week_of_year = sw.week_of_year),
+lift AS (
+  SELECT *, avg_residual_promo - avg_residual_nonpromo AS residual_lift FROM (
+    SELECT store,
+      count(*) FILTER (WHERE promo_week = 1) AS promo_weeks,
+      count(*) FILTER (WHERE promo_week = 0) AS nonpromo_weeks,
+      avg(residual_sales) FILTER (WHERE promo_week = 1) AS avg_residual_promo,
+      avg(residual_sales) FILTER (WHERE promo_week = 0) AS avg_residual_nonpromo
+    FROM res GROUP BY store)
+  WHERE promo_weeks >= 5 AND nonpromo_weeks >= 5)
+"""
+
+SEASONAL_BASELINE_SQL = f"WITH {RESIDUALS_CTE} SELECT * FROM baseline"
+
+RESIDUALS_SQL = f"WITH {RESIDUALS_CTE} SELECT * FROM res"
+
+RESIDUAL_LIFT_SQL = f"WITH {RESIDUALS_CTE} SELECT * FROM lift"
+
+RESIDUAL_LIFT_SUMMARY_SQL = f"""
+WITH {RESIDUALS_CTE}
+SELECT count(*) AS stores_considered, avg(avg_residual_promo) AS mean_residual_promo,
+  avg(avg_residual_nonpromo) AS mean_residual_nonpromo, avg(residual_lift) AS mean_residual_lift,
+  count(*) FILTER (WHERE residual_lift > 0) AS stores_positive_lift,
+  round(100.0 * count(*) FILTER (WHERE residual_lift > 0) / nullif(count(*), 0), 2)
+    AS pct_stores_positive_lift
+FROM lift
+"""
+
+RESIDUAL_LIFT_RANGE_SQL = f"""
+WITH {RESIDUALS_CTE}
+SELECT min(residual_lift) AS min_lift, max(residual_lift) AS max_lift,
+  avg(residual_lift) AS avg_lift, count(*) AS stores
+FROM lift
+"""
+
+FEATURES_CTE = f"""
+{RESIDUALS_CTE},
+t AS (SELECT store, weekly_sales, row_number() OVER (PARTITION BY store ORDER BY year_week) AS t
+      FROM sw),
+slope AS (SELECT store, CASE WHEN count(weekly_sales) >= 2 THEN regr_slope(weekly_sales, t) END
+            AS trend_slope FROM t GROUP BY store),
+prof AS (SELECT store, week_of_year, avg(weekly_sales) AS v FROM sw GROUP BY 1, 2),
+cv AS (SELECT store, CASE WHEN avg(v) <> 0 THEN stddev_samp(v) / avg(v) END AS seasonality_cv
+       FROM prof GROUP BY store),
+features AS (
+  SELECT lift.store, lift.residual_lift, slope.trend_slope, cv.seasonality_cv
+  FROM lift JOIN slope ON slope.store = lift.store JOIN cv ON cv.store = lift.store),
+buckets AS (
+  SELECT *,
+    ntile(3) OVER (ORDER BY trend_slope NULLS FIRST, store) AS trend_tercile,
+    ntile(3) OVER (ORDER BY seasonality_cv NULLS FIRST, store) AS seasonality_tercile
+  FROM features)
+"""
+
+STORE_FEATURES_SQL = f"WITH {FEATURES_CTE} SELECT * FROM features"
+
+FEATURE_BUCKETS_SQL = f"WITH {FEATURES_CTE} SELECT * FROM buckets"
+
+LIFT_BY_SEGMENT_SQL = f"""
+WITH {FEATURES_CTE}
+SELECT
+  CASE trend_tercile WHEN 1 THEN 'Declining (low slope)' WHEN 2 THEN 'Flat (mid slope)'
+    WHEN 3 THEN 'Growing (high slope)' END AS trend_bucket,
+  CASE seasonality_tercile WHEN 1 THEN 'Low seasonality' WHEN 2 THEN 'Medium seasonality'
+    WHEN 3 THEN 'High seasonality' END AS seasonality_bucket,
+  count(*) AS stores, round(avg(residual_lift), 2) AS avg_residual_lift,
+  round(min(residual_lift), 2) AS min_residual_lift, round(max(residual_lift), 2) AS max_residual_lift,
+  round(100.0 * count(*) FILTER (WHERE residual_lift > 0) / nullif(count(residual_lift), 0), 2)
+    AS pct_stores_positive_lift
+FROM buckets GROUP BY trend_tercile, seasonality_tercile
+"""
+
+INTERVENTION_GROUPS_SQL = f"""
+WITH {RESIDUALS_CTE}
+SELECT CASE WHEN promo_week = 0 AND holiday_week = 0 THEN 'Neither'
+            WHEN promo_week = 1 AND holiday_week = 0 THEN 'Promo only'
+            WHEN promo_week = 0 AND holiday_week = 1 THEN 'Holiday only'
+            WHEN promo_week = 1 AND holiday_week = 1 THEN 'Promo + Holiday' END AS group_name,
+  count(*) AS store_weeks, round(avg(residual_sales), 2) AS avg_residual
+FROM res GROUP BY 1
+"""
+
+PROMO_CARRYOVER_SQL = f"""
+WITH {RESIDUALS_CTE},
+f AS (SELECT *, lag(promo_week) OVER (PARTITION BY store ORDER BY year_week) AS prev FROM res),
+g AS (SELECT store, residual_sales, coalesce(prev = 1, false) AS after_promo
+      FROM f WHERE promo_week = 0 AND residual_sales IS NOT NULL)
+SELECT store, count(*) FILTER (WHERE after_promo) AS after_weeks,
+  count(*) FILTER (WHERE NOT after_promo) AS other_weeks,
+  avg(residual_sales) FILTER (WHERE after_promo) - avg(residual_sales) FILTER (WHERE NOT after_promo)
+    AS carryover
+FROM g GROUP BY store
+HAVING count(*) FILTER (WHERE after_promo) > 0 AND count(*) FILTER (WHERE NOT after_promo) > 0
+"""
+
+PROMO_DIFF_IN_DIFF_SQL = f"""
+WITH {STORE_WEEK_CTE},
+s AS (
+  SELECT store,
+    avg(CASE WHEN promo_week = 1 THEN 1.0 ELSE 0.0 END) FILTER (WHERE year_week < 202227) AS share_pre,
+    avg(CASE WHEN promo_week = 1 THEN 1.0 ELSE 0.0 END) FILTER (WHERE year_week >= 202227) AS share_post
+  FROM sw GROUP BY store),
+g AS (SELECT store, CASE WHEN share_post > share_pre THEN 'treated' ELSE 'control' END AS group_name
+      FROM s WHERE share_pre IS NOT NULL AND share_post IS NOT NULL),
+names AS (SELECT * FROM (VALUES ('treated'), ('control')) v(group_name)),
+m AS (
+  SELECT names.group_name, count(DISTINCT g.store) AS stores,
+    avg(sw.weekly_sales) FILTER (WHERE sw.year_week < 202227) AS pre_avg,
+    avg(sw.weekly_sales) FILTER (WHERE sw.year_week >= 202227) AS post_avg
+  FROM names LEFT JOIN g ON g.group_name = names.group_name LEFT JOIN sw ON sw.store = g.store
+  GROUP BY names.group_name)
+SELECT group_name, stores, pre_avg, post_avg,
+  (SELECT (t.post_avg - t.pre_avg) - (c.post_avg - c.pre_avg) FROM m t, m c
+   WHERE t.group_name = 'treated' AND c.group_name = 'control') AS did
+FROM m
+"""
+
+LIFT_BY_STORE_TYPE_SQL = f"""
+WITH {RESIDUALS_CTE}
+SELECT lower(trim(m.store_type)) AS store_type, lower(trim(m.assortment)) AS assortment,
+  count(*) AS stores, round(avg(lift.residual_lift), 2) AS avg_residual_lift,
+  round(100.0 * count(*) FILTER (WHERE lift.residual_lift > 0) / nullif(count(lift.residual_lift), 0), 2)
+    AS pct_stores_positive_lift
+FROM lift JOIN store_master m ON m.store = lift.store GROUP BY 1, 2
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import ratio_rounded, stable_avg
+from tillroll.operators.intervention import RESIDUALS_CTE
 from tillroll.operators.ranking import exact_dense_ranks
 
 
@@ -62,3 +63,36 @@ def bottom_stores_by_lift(ranks: DataFrame, n: int = 20) -> DataFrame:
         .orderBy("lift_rank_asc", "store")
         .select("store", "promo_weeks", "nonpromo_weeks", "residual_lift")
     )
+
+
+# Reference SQL (DuckDB), used by the tests.
+HEADLINE_KPIS_SQL = f"""
+WITH {RESIDUALS_CTE}
+SELECT count(*) AS stores_considered, round(avg(residual_lift), 2) AS avg_weekly_promo_lift,
+  round(min(residual_lift), 2) AS min_weekly_promo_lift,
+  round(max(residual_lift), 2) AS max_weekly_promo_lift,
+  round(100.0 * count(*) FILTER (WHERE residual_lift > 0) / nullif(count(*), 0), 2)
+    AS pct_stores_positive_lift
+FROM lift WHERE residual_lift IS NOT NULL
+"""
+
+LIFT_RANKS_CTE = f"""
+{RESIDUALS_CTE},
+ranks AS (
+  SELECT store, promo_weeks, nonpromo_weeks, round(residual_lift, 2) AS residual_lift,
+    dense_rank() OVER (ORDER BY residual_lift DESC) AS lift_rank_desc,
+    dense_rank() OVER (ORDER BY residual_lift) AS lift_rank_asc
+  FROM lift WHERE residual_lift IS NOT NULL)
+"""
+
+LIFT_RANKS_SQL = f"WITH {LIFT_RANKS_CTE} SELECT * FROM ranks"
+
+TOP_STORES_BY_LIFT_SQL = f"""
+WITH {LIFT_RANKS_CTE}
+SELECT store, promo_weeks, nonpromo_weeks, residual_lift FROM ranks WHERE lift_rank_desc <= 20
+"""
+
+BOTTOM_STORES_BY_LIFT_SQL = f"""
+WITH {LIFT_RANKS_CTE}
+SELECT store, promo_weeks, nonpromo_weeks, residual_lift FROM ranks WHERE lift_rank_asc <= 20
+"""

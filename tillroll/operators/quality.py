@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.plans.storage import broadcast_if_small
+from tillroll.sources.panel import CURRENT_PANEL_CTE
 from tillroll.sources.tables import REQUIRED_COLUMNS
 
 KEY = ["store", "date"]
@@ -238,3 +239,104 @@ def store_master_conformance(panel: DataFrame, master: DataFrame) -> DataFrame:
         .filter(F.col("issue").isNotNull())
         .select("store", "issue", "panel_district", "master_district")
     )
+
+
+# Reference SQL (DuckDB, tables registered as views under their own names),
+# used by the tests to check the Spark operators above.
+ROW_COUNT_SQL = "SELECT count(*) AS total_rows FROM store_days"
+
+DUPLICATE_KEYS_SQL = """
+SELECT store, date, count(*) AS cnt FROM store_days GROUP BY store, date HAVING count(*) > 1
+"""
+
+NULL_KEY_ROWS_SQL = """
+SELECT * FROM store_days
+WHERE date IS NULL OR store IS NULL OR sales IS NULL OR customers IS NULL
+   OR open IS NULL OR promo IS NULL
+"""
+
+DATE_RANGE_SQL = "SELECT min(date) AS earliest_date, max(date) AS latest_date FROM store_days"
+
+CALENDAR_GAPS_SQL = """
+WITH d AS (SELECT DISTINCT date FROM store_days WHERE date IS NOT NULL),
+p AS (SELECT a.date, (SELECT max(b.date) FROM d b WHERE b.date < a.date) AS prev_date FROM d a)
+SELECT date, prev_date FROM p WHERE prev_date IS NOT NULL AND prev_date <> date - 1
+"""
+
+ZERO_SALES_BY_OPEN_SQL = """
+SELECT open, count(*) AS rows_cnt, count(*) FILTER (WHERE sales = 0) AS zero_sales_rows
+FROM store_days GROUP BY open
+"""
+
+OPEN_ZERO_SALES_ROWS_SQL = """
+SELECT * FROM store_days WHERE sales = 0 AND open IS NOT NULL AND open <> 0
+"""
+
+STORE_COVERAGE_SQL = """
+SELECT store, count(*) AS days_present, min(date) AS store_start_date, max(date) AS store_end_date
+FROM store_days GROUP BY store ORDER BY days_present, store NULLS FIRST LIMIT 20
+"""
+
+STORE_GAP_COUNTS_SQL = """
+WITH s AS (
+  SELECT store, date, lag(date) OVER (PARTITION BY store ORDER BY date) AS prev
+  FROM store_days WHERE store IS NOT NULL AND date IS NOT NULL)
+SELECT store, count(*) FILTER (WHERE prev IS NOT NULL AND prev <> date - 1) AS gap_count
+FROM s GROUP BY store ORDER BY gap_count DESC, store LIMIT 20
+"""
+
+HOLIDAY_FLAG_MISMATCH_SQL = """
+WITH t AS (
+  SELECT DISTINCT store, date, upper(trim(district)) AS district,
+         lower(trim(state_holiday)) AS state_holiday, school_holiday
+  FROM store_days WHERE store IS NOT NULL AND date IS NOT NULL AND district IS NOT NULL),
+pub AS (
+  SELECT upper(trim(district)) AS d, holiday_date, max(lower(trim(holiday_code))) AS code
+  FROM region_holidays WHERE lower(trim(kind)) = 'public' GROUP BY 1, 2),
+sch AS (
+  SELECT DISTINCT upper(trim(district)) AS d, holiday_date
+  FROM region_holidays WHERE lower(trim(kind)) = 'school'),
+j AS (
+  SELECT t.*, coalesce(pub.code, '0') AS expected_code,
+         CASE WHEN sch.d IS NULL THEN 0 ELSE 1 END AS expected_school
+  FROM t LEFT JOIN pub ON pub.d = t.district AND pub.holiday_date = t.date
+         LEFT JOIN sch ON sch.d = t.district AND sch.holiday_date = t.date)
+SELECT store, date, district, state_holiday, expected_code, school_holiday, expected_school
+FROM j
+WHERE state_holiday IS DISTINCT FROM expected_code OR school_holiday IS DISTINCT FROM expected_school
+"""
+
+BATCH_RECONCILIATION_SQL = """
+WITH a AS (SELECT batch_id, count(*) AS arrived_rows FROM store_days GROUP BY batch_id),
+j AS (
+  SELECT coalesce(b.batch_id, a.batch_id) AS batch_id, b.status, b.declared_rows,
+         coalesce(a.arrived_rows, 0) AS arrived_rows
+  FROM feed_batches b FULL OUTER JOIN a ON a.batch_id = b.batch_id)
+SELECT batch_id, status, declared_rows, arrived_rows, declared_rows - arrived_rows AS missing_rows,
+       declared_rows IS NULL OR declared_rows <> arrived_rows AS mismatch
+FROM j
+"""
+
+LATE_ARRIVAL_REPORT_SQL = """
+WITH r AS (SELECT CAST(loaded_at AS DATE) AS load_date,
+                  datediff('day', date, CAST(loaded_at AS DATE)) AS lag_days FROM store_days)
+SELECT load_date, count(*) AS rows, count(*) FILTER (WHERE lag_days >= 2) AS late_rows,
+       count(*) FILTER (WHERE lag_days < 0) AS early_rows, CAST(max(lag_days) AS INTEGER) AS max_lag_days
+FROM r GROUP BY load_date
+"""
+
+STORE_MASTER_CONFORMANCE_SQL = f"""
+WITH {CURRENT_PANEL_CTE},
+c AS (SELECT store, district, count(*) AS n FROM panel WHERE district IS NOT NULL GROUP BY 1, 2),
+top AS (
+  SELECT store, district AS panel_district FROM (
+    SELECT *, row_number() OVER (PARTITION BY store ORDER BY n DESC, district) AS r FROM c)
+  WHERE r = 1),
+s AS (SELECT DISTINCT store FROM panel),
+m AS (SELECT store AS m_store, upper(trim(district)) AS master_district FROM store_master)
+SELECT s.store, CASE WHEN m.m_store IS NULL THEN 'missing' ELSE 'district' END AS issue,
+       top.panel_district, m.master_district
+FROM s LEFT JOIN top ON top.store = s.store LEFT JOIN m ON m.m_store = s.store
+WHERE m.m_store IS NULL OR m.master_district IS NULL
+   OR top.panel_district IS DISTINCT FROM m.master_district
+"""

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import exact_mean, iso_week, ratio_rounded
+from tillroll.operators.weekly import WEEKLY_CTE
+from tillroll.sources.panel import CURRENT_PANEL_CTE
 
 
 def closure_impact(panel: DataFrame) -> DataFrame:
@@ -85,3 +87,41 @@ def sales_preview(panel: DataFrame, limit: int = 20) -> DataFrame:
 
 def store_week_preview(sw: DataFrame, limit: int = 10) -> DataFrame:
     return preview(sw, ["store", "year_week"], limit)
+
+
+# Reference SQL (DuckDB), used by the tests. Row numbers in the trimmed mean
+# come from ranking in both directions independently of the Spark form.
+CLOSURE_IMPACT_SQL = f"""
+WITH {CURRENT_PANEL_CTE}
+SELECT CAST(yearweek(date) AS INTEGER) AS year_week, sum(sales) AS weekly_sales,
+  coalesce(sum(CASE WHEN open = 1 THEN sales END), 0) AS weekly_sales_open_days,
+  count(*) FILTER (WHERE open = 0) AS closed_store_days, count(*) AS total_store_days,
+  round(CAST(count(*) FILTER (WHERE open = 0) AS DECIMAL(38, 10)) / count(*), 4) AS closed_rate
+FROM panel GROUP BY 1
+"""
+
+MEAN_VS_MEDIAN_SQL = f"""
+WITH {WEEKLY_CTE}
+SELECT round(avg(weekly_sales), 2) AS mean_weekly_sales,
+       round(median(weekly_sales), 2) AS median_weekly_sales
+FROM weekly
+"""
+
+TRIMMED_MEAN_SQL = f"""
+WITH {WEEKLY_CTE},
+r AS (
+  SELECT weekly_sales,
+    row_number() OVER (ORDER BY weekly_sales, year_week) AS rn_low,
+    row_number() OVER (ORDER BY weekly_sales DESC, year_week DESC) AS rn_high
+  FROM weekly WHERE weekly_sales IS NOT NULL)
+SELECT 'trimmed_excluding_3_low_3_high' AS method,
+  round(avg(weekly_sales) FILTER (WHERE rn_low > 3 AND rn_high > 3), 2) AS trimmed_mean_weekly_sales
+FROM r
+"""
+
+WEEKLY_RANKS_SQL = f"""
+WITH {WEEKLY_CTE},
+r AS (SELECT *, row_number() OVER (ORDER BY weekly_sales NULLS FIRST, year_week) AS rn_low,
+             count(*) OVER () AS n FROM weekly)
+SELECT year_week, weekly_sales, rn_low, n + 1 - rn_low AS rn_high, n FROM r
+"""

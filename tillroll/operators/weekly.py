@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import exact_mean, iso_week, moments_stddev
+from tillroll.sources.panel import CURRENT_PANEL_CTE
 
 EXACT = "decimal(38,0)"
 
@@ -214,3 +215,78 @@ def district_weekly_sales(panel: DataFrame) -> DataFrame:
             F.countDistinct("store").alias("stores"),
         )
     )
+
+
+# Reference SQL (DuckDB, tables registered as views under their own names),
+# used by the tests. DuckDB's yearweek() is the ISO week-year * 100 + ISO week.
+STORE_WEEK_CTE = f"""
+{CURRENT_PANEL_CTE},
+sw AS (
+  SELECT store, CAST(yearweek(date) AS INTEGER) AS year_week,
+    CAST(yearweek(date) % 100 AS INTEGER) AS week_of_year,
+    sum(sales) AS weekly_sales,
+    max(promo) AS promo_week,
+    round(avg(promo), 4) AS promo_share,
+    max(CASE WHEN state_holiday IS NOT NULL AND state_holiday <> '0' THEN 1 ELSE 0 END) AS holiday_week,
+    max(CASE state_holiday WHEN 'c' THEN 3 WHEN 'b' THEN 2 WHEN 'a' THEN 1 ELSE 0 END)
+      AS state_holiday_strength,
+    CASE max(CASE state_holiday WHEN 'c' THEN 3 WHEN 'b' THEN 2 WHEN 'a' THEN 1 ELSE 0 END)
+      WHEN 3 THEN 'c' WHEN 2 THEN 'b' WHEN 1 THEN 'a' END AS state_holiday_type,
+    max(school_holiday) AS school_holiday_week
+  FROM panel GROUP BY 1, 2, 3)
+"""
+
+WEEKLY_CTE = f"""
+{CURRENT_PANEL_CTE},
+weekly AS (
+  SELECT CAST(yearweek(date) AS INTEGER) AS year_week, sum(sales) AS weekly_sales
+  FROM panel GROUP BY 1)
+"""
+
+STORE_WEEK_SQL = f"WITH {STORE_WEEK_CTE} SELECT * FROM sw"
+
+WEEKLY_SALES_SQL = f"WITH {WEEKLY_CTE} SELECT * FROM weekly"
+
+STORE_WEEKLY_SALES_SQL = f"""
+WITH {CURRENT_PANEL_CTE}
+SELECT store, CAST(yearweek(date) AS INTEGER) AS year_week, sum(sales) AS weekly_sales
+FROM panel GROUP BY 1, 2
+"""
+
+PERIOD_COMPARISON_SQL = f"""
+WITH {WEEKLY_CTE},
+p AS (
+  SELECT *, CASE WHEN year_week BETWEEN 202101 AND 202110 THEN 'early'
+                 WHEN year_week BETWEEN 202320 AND 202330 THEN 'late' END AS period
+  FROM weekly)
+SELECT period, avg(weekly_sales) AS avg_weekly_sales, sum(weekly_sales) AS total_sales
+FROM p WHERE period IS NOT NULL GROUP BY period
+"""
+
+ROLLING_SUM_AVG_SQL = f"""
+WITH {WEEKLY_CTE}
+SELECT year_week, weekly_sales,
+  sum(weekly_sales) OVER w AS rolling_sum_11w, avg(weekly_sales) OVER w AS rolling_avg_11w
+FROM weekly WINDOW w AS (ORDER BY year_week ROWS BETWEEN 10 PRECEDING AND CURRENT ROW)
+"""
+
+WEEK_OF_YEAR_PROFILE_SQL = f"""
+WITH {WEEKLY_CTE}
+SELECT CAST(year_week % 100 AS INTEGER) AS week_of_year, sum(weekly_sales) AS total_sales,
+  avg(weekly_sales) AS avg_sales
+FROM weekly GROUP BY 1
+"""
+
+ROLLING_VOLATILITY_SQL = f"""
+WITH {WEEKLY_CTE}
+SELECT year_week, weekly_sales, round(stddev_samp(weekly_sales) OVER (
+    ORDER BY year_week ROWS BETWEEN 10 PRECEDING AND CURRENT ROW), 2) AS rolling_stddev_11w
+FROM weekly
+"""
+
+DISTRICT_WEEKLY_SALES_SQL = f"""
+WITH {CURRENT_PANEL_CTE}
+SELECT district, CAST(yearweek(date) AS INTEGER) AS year_week, sum(sales) AS weekly_sales,
+  count(*) FILTER (WHERE open = 1) AS open_store_days, count(DISTINCT store) AS stores
+FROM panel GROUP BY 1, 2
+"""

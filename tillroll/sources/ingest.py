@@ -142,3 +142,21 @@ def read_quarantined(spark: SparkSession, target: str) -> DataFrame:
 def committed_batches(spark: SparkSession, target: str) -> DataFrame:
     """The commit log: one row per finished delivery."""
     return _commit_log(spark, target)
+
+
+# Reference SQL (DuckDB) for what the accepted and quarantined tables hold.
+ACCEPTED_ROWS_SQL = """
+SELECT * FROM store_days
+WHERE date IS NOT NULL AND store IS NOT NULL AND sales IS NOT NULL
+  AND customers IS NOT NULL AND open IS NOT NULL AND promo IS NOT NULL
+"""
+
+QUARANTINED_ROWS_SQL = """
+SELECT * FROM (
+  SELECT *, concat_ws(',',
+      CASE WHEN date IS NULL THEN 'date' END, CASE WHEN store IS NULL THEN 'store' END,
+      CASE WHEN sales IS NULL THEN 'sales' END, CASE WHEN customers IS NULL THEN 'customers' END,
+      CASE WHEN open IS NULL THEN 'open' END, CASE WHEN promo IS NULL THEN 'promo' END) AS reason
+  FROM store_days)
+WHERE reason <> ''
+"""

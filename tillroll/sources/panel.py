@@ -162,3 +162,49 @@ def merge_panel(spark: SparkSession, panel: DataFrame, path: str) -> int:
         .parquet(path)
     )
     return n_dates
+
+
+# Reference SQL (DuckDB, tables registered as views under their own names),
+# used by the tests to check the Spark jobs. CURRENT_PANEL_CTE defines the CTE
+# ``panel``; it takes the last non-NULL corrected value with a window instead
+# of the aggregate used above.
+CURRENT_PANEL_CTE = """
+latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY store, date
+        ORDER BY loaded_at DESC, batch_id DESC, sales DESC NULLS LAST, customers DESC NULLS LAST
+    ) AS version
+    FROM store_days WHERE store IS NOT NULL AND date IS NOT NULL)
+  WHERE version = 1),
+corr AS (
+  SELECT DISTINCT store, date,
+    last_value(sales IGNORE NULLS) OVER w AS c_sales,
+    last_value(customers IGNORE NULLS) OVER w AS c_customers,
+    last_value(open IGNORE NULLS) OVER w AS c_open,
+    last_value(promo IGNORE NULLS) OVER w AS c_promo
+  FROM store_day_corrections
+  WINDOW w AS (PARTITION BY store, date ORDER BY corrected_at, correction_id
+               ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)),
+panel AS (
+  SELECT l.store, l.date,
+    coalesce(c.c_sales, l.sales) AS sales,
+    coalesce(c.c_customers, l.customers) AS customers,
+    coalesce(c.c_open, l.open) AS open,
+    coalesce(c.c_promo, l.promo) AS promo,
+    lower(trim(l.state_holiday)) AS state_holiday,
+    l.school_holiday,
+    upper(trim(l.district)) AS district,
+    l.loaded_at,
+    c.store IS NOT NULL AS corrected
+  FROM latest l LEFT JOIN corr c ON c.store = l.store AND c.date = l.date)
+"""
+
+CURRENT_STORE_DAYS_SQL = f"WITH {CURRENT_PANEL_CTE} SELECT * FROM panel"
+
+UNMATCHED_CORRECTIONS_SQL = """
+SELECT DISTINCT correction_id, store, date, corrected_at, reason
+FROM store_day_corrections c
+WHERE NOT EXISTS (
+  SELECT 1 FROM store_days d WHERE d.store = c.store AND d.date = c.date)
+"""
