@@ -24,6 +24,27 @@ from tillroll.plans.storage import broadcast_if_small, cut_lineage, path_exists
 KEY = ["store", "date"]
 CORRECTABLE = ["sales", "customers", "open", "promo"]
 
+# Which delivered version of a (store, date) wins: latest load, then largest
+# batch, sales and customers (NULL lowest). Versions equal on all four but
+# different elsewhere are ordered by the remaining columns the same way, so the
+# choice never depends on row order.
+VERSION_COLUMNS = [
+    "loaded_at",
+    "batch_id",
+    "sales",
+    "customers",
+    "open",
+    "promo",
+    "state_holiday",
+    "school_holiday",
+    "district",
+]
+
+
+def version_order() -> list:
+    """Sort order that puts the winning version of a (store, date) first."""
+    return [F.col(c).desc_nulls_last() for c in VERSION_COLUMNS]
+
 PANEL_COLUMNS = [
     "store",
     "date",
@@ -61,12 +82,7 @@ def latest_versions(store_days: DataFrame) -> DataFrame:
     Rows with a NULL store or date cannot be placed in a series and are dropped.
     Exact copies collapse because only one row per key survives.
     """
-    version = Window.partitionBy(*KEY).orderBy(
-        F.col("loaded_at").desc(),
-        F.col("batch_id").desc(),
-        F.col("sales").desc_nulls_last(),
-        F.col("customers").desc_nulls_last(),
-    )
+    version = Window.partitionBy(*KEY).orderBy(*version_order())
     return (
         store_days.filter(F.col("store").isNotNull() & F.col("date").isNotNull())
         .withColumn("_version", F.row_number().over(version))
@@ -173,7 +189,9 @@ latest AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (
         PARTITION BY store, date
-        ORDER BY loaded_at DESC, batch_id DESC, sales DESC NULLS LAST, customers DESC NULLS LAST
+        ORDER BY loaded_at DESC, batch_id DESC, sales DESC NULLS LAST, customers DESC NULLS LAST,
+                 open DESC NULLS LAST, promo DESC NULLS LAST, state_holiday DESC NULLS LAST,
+                 school_holiday DESC NULLS LAST, district DESC NULLS LAST
     ) AS version
     FROM store_days WHERE store IS NOT NULL AND date IS NOT NULL)
   WHERE version = 1),
