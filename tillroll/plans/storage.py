@@ -11,6 +11,10 @@ from __future__ import annotations
 
 import hashlib
 
+# Bumped whenever the layout of a written table changes (partitioning, bucket
+# count, columns), so a job never merges into a table written differently.
+LAYOUT_VERSION = "v2"
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,7 +40,7 @@ def dataset_dir(spark: SparkSession, source: str, name: str) -> str:
     on the same feed finds the tables of the previous run.
     """
     key = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
-    return f"{shared_dir(spark)}/tillroll/{key}/{name}"
+    return f"{shared_dir(spark)}/tillroll/{LAYOUT_VERSION}/{key}/{name}"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

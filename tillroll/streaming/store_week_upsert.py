@@ -4,7 +4,8 @@ Deliveries land as Parquet files in a folder; the stream picks them up in
 arrival order. Each micro-batch is upserted in ``foreachBatch``:
 
 1. The batch's rows (NULL store or date dropped) are keyed by (store, date)
-   and tagged with their ISO week and a store bucket.
+   and tagged with their ISO week and a store bucket. They are persisted for
+   the length of the upsert, so the delivered files are read once per batch.
 2. The day table's partitions for the (week, bucket) pairs the batch touches
    are read, unioned with the batch, and reduced to the best version per
    (store, date): latest ``loaded_at``, then largest ``batch_id``, ``sales``,
@@ -78,7 +79,15 @@ def upsert_batch(spark: SparkSession, batch: DataFrame, target: str, buckets: in
         .select(*DAY_COLUMNS)
         .withColumn("year_week", iso_week("date"))
         .withColumn("bucket", F.pmod(F.xxhash64("store"), F.lit(buckets)).cast("int"))
+        .persist()
     )
+    try:
+        _merge(spark, rows, day_path, week_path)
+    finally:
+        rows.unpersist()
+
+
+def _merge(spark: SparkSession, rows: DataFrame, day_path: str, week_path: str) -> None:
     touched = cut_lineage(rows.select(*PARTITIONS).distinct())
     weeks = sorted({r["year_week"] for r in touched.select("year_week").distinct().collect()})
     if not weeks:
@@ -112,6 +121,9 @@ def start(
 ) -> StreamingQuery:
     """Start the upsert stream from the ``landing`` folder of delivered Parquet files.
 
+    ``buckets`` must stay the same for the life of ``target``: it decides
+    which partition a store's rows live in.
+
     With ``available_now`` the stream processes everything present (in several
     micro-batches when ``max_files_per_trigger`` is set) and stops; otherwise it
     keeps polling for new deliveries.

@@ -63,19 +63,20 @@ def delivery_counts(distinct_rows: DataFrame) -> DataFrame:
 def count_batch(spark: SparkSession, batch: DataFrame, epoch: int, target: str) -> None:
     """Store one micro-batch's distinct rows and refresh the counts of its deliveries."""
     row_path, count_path = f"{target}/rows", f"{target}/counts"
-    distinct = batch.groupBy(*STORE_DAY_COLUMNS).agg(F.count(F.lit(1)).alias("cnt"))
-    (
-        distinct.withColumn("epoch", F.lit(epoch).cast("bigint"))
-        .hint("rebalance", "batch_id")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id", "epoch")
-        .parquet(row_path)
-    )
-    if not path_exists(spark, row_path):
-        return
-    touched = [r["batch_id"] for r in batch.select("batch_id").distinct().collect()]
-    if not touched:
+    distinct = batch.groupBy(*STORE_DAY_COLUMNS).agg(F.count(F.lit(1)).alias("cnt")).persist()
+    try:
+        (
+            distinct.withColumn("epoch", F.lit(epoch).cast("bigint"))
+            .hint("rebalance", "batch_id")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id", "epoch")
+            .parquet(row_path)
+        )
+        touched = [r["batch_id"] for r in distinct.select("batch_id").distinct().collect()]
+    finally:
+        distinct.unpersist()
+    if not touched or not path_exists(spark, row_path):
         return
     stored = spark.read.schema(ROW_SCHEMA).parquet(row_path).filter(F.col("batch_id").isin(touched))
     merged = stored.groupBy(*STORE_DAY_COLUMNS).agg(F.sum("cnt").alias("cnt"))
