@@ -20,30 +20,33 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions import iso_week, stable_avg
+from tillroll.functions import stable_avg
 from tillroll.operators.intervention import residual_lift, residuals
 
 EXACT = "decimal(38,0)"
 
 
-def forecast_origin(panel: DataFrame, coverage: float = 0.5) -> DataFrame:
-    """One row: Monday of the last well-covered ISO week in the panel.
+def forecast_origin(sw: DataFrame, coverage: float = 0.5) -> DataFrame:
+    """One row: Monday of the last well-covered ISO week in ``store_week``.
 
     Weeks reported by fewer than ``coverage`` times the busiest week's store
-    count (stray far-future or far-past dates) are ignored. The weekly table
-    has one row per week, so the final steps are tiny.
+    count (stray far-future or far-past dates) are ignored. ``store_week`` has
+    one row per store and week, so a week's row count is its store count; the
+    weekly table has one row per week, so the final steps are tiny.
     """
-    weeks = (
-        panel.withColumn("year_week", iso_week("date"))
-        .groupBy("year_week")
-        .agg(F.countDistinct("store").alias("stores"), F.min("date").alias("first_day"))
+    weeks = sw.filter(F.col("store").isNotNull()).groupBy("year_week").agg(
+        F.count(F.lit(1)).alias("stores")
     )
     busiest = F.max("stores").over(Window.partitionBy())
     covered = weeks.withColumn("_busiest", busiest).filter(
         F.col("stores") >= F.col("_busiest") * coverage
     )
-    last = covered.agg(F.max_by("first_day", "year_week").alias("d"))
-    return last.select(F.date_sub("d", F.weekday("d")).alias("origin_monday"))
+    last = covered.agg(F.max("year_week").alias("yw"))
+    # Monday of ISO week 1 is the Monday on or before 4 January.
+    jan4 = F.make_date((F.col("yw") / 100).cast("int"), F.lit(1), F.lit(4))
+    week1 = F.date_sub(jan4, F.weekday(jan4))
+    monday = F.date_add(week1, ((F.col("yw") % 100).cast("int") - 1) * 7)
+    return last.select(monday.alias("origin_monday"))
 
 
 def future_weeks(origin_monday: dt.date, horizon: int = 13) -> list[tuple[int, dt.date]]:

@@ -24,7 +24,7 @@ from tillroll.operators import (
     segmentation,
     weekly,
 )
-from tillroll.plans.storage import dataset_dir
+from tillroll.plans.storage import cut_lineage, dataset_dir
 from tillroll.sources import ingest, panel, publish, tables
 
 EARLY = (202101, 202110)
@@ -43,6 +43,16 @@ def store_week_frame(spark: SparkSession, base: str) -> DataFrame:
     return weekly.store_week(current(spark, base))
 
 
+def store_week_table(spark: SparkSession, base: str) -> DataFrame:
+    """``store_week`` computed once and checkpointed, for jobs that read it along several branches.
+
+    Each branch prunes different columns, so without the cut Spark would scan,
+    deduplicate and shuffle the daily feed once per branch. The store-week
+    table is several times smaller than the days it rolls up.
+    """
+    return cut_lineage(store_week_frame(spark, base))
+
+
 def chain_weekly(spark: SparkSession, base: str) -> DataFrame:
     return weekly.weekly_sales(current(spark, base))
 
@@ -286,11 +296,12 @@ def residual_lift_range(spark: SparkSession, base: str) -> DataFrame:
 
 
 def store_features(spark: SparkSession, base: str) -> DataFrame:
-    return intervention.store_features(store_week_frame(spark, base))
+    return intervention.store_features(store_week_table(spark, base))
 
 
 def feature_buckets(spark: SparkSession, base: str) -> DataFrame:
-    return intervention.feature_buckets(store_features(spark, base))
+    # Both terciles order the same feature rows; compute them once.
+    return intervention.feature_buckets(cut_lineage(store_features(spark, base)))
 
 
 def lift_by_segment(spark: SparkSession, base: str) -> DataFrame:
@@ -306,7 +317,8 @@ def intervention_groups(spark: SparkSession, base: str) -> DataFrame:
 
 
 def lift_ranks(spark: SparkSession, base: str) -> DataFrame:
-    return kpis.lift_ranks(lift_frame(spark, base))
+    # The ranks are joined back to the lift rows they were computed from.
+    return kpis.lift_ranks(cut_lineage(lift_frame(spark, base)))
 
 
 def top_stores_by_lift(spark: SparkSession, base: str) -> DataFrame:
@@ -349,21 +361,23 @@ def approx_weekly_store_quantiles(spark: SparkSession, base: str) -> DataFrame:
 
 
 def store_clusters(spark: SparkSession, base: str) -> DataFrame:
-    return clusters.store_clusters(store_features(spark, base))
+    # k-means reads the features for scaling, fitting and assignment.
+    return clusters.store_clusters(cut_lineage(store_features(spark, base)))
 
 
-def _future(spark: SparkSession, base: str, horizon: int = 13) -> list:
-    origin = forecast.forecast_origin(current(spark, base)).first()["origin_monday"]
+def _future(sw: DataFrame, horizon: int = 13) -> list:
+    origin = forecast.forecast_origin(sw).first()["origin_monday"]
     return forecast.future_weeks(origin, horizon)
 
 
 def store_sales_forecast(spark: SparkSession, base: str) -> DataFrame:
     """Next 13 ISO weeks per store, promos planned as in the same weeks last year."""
-    return forecast.store_sales_forecast(store_week_frame(spark, base), _future(spark, base))
+    sw = store_week_table(spark, base)
+    return forecast.store_sales_forecast(sw, _future(sw))
 
 
 def scenario_forecast(spark: SparkSession, base: str) -> DataFrame:
     """Next 13 ISO weeks per store under the store master's recurring-promotion calendar."""
-    weeks = _future(spark, base)
-    plan = forecast.promo2_plan(tables.store_master(spark, base), weeks)
-    return forecast.scenario_forecast(store_week_frame(spark, base), plan)
+    sw = store_week_table(spark, base)
+    plan = forecast.promo2_plan(tables.store_master(spark, base), _future(sw))
+    return forecast.scenario_forecast(sw, plan)
