@@ -60,6 +60,7 @@ CASES = {
         STATS,
     ),
     "day_of_week_profile": (jobs.day_of_week_profile, segmentation.DAY_OF_WEEK_PROFILE_SQL, STATS),
+    "basket_trend": (jobs.basket_trend, segmentation.BASKET_TREND_SQL, STATS),
     "promo_run_lengths": (jobs.promo_run_lengths, segmentation.PROMO_RUN_LENGTHS_SQL, {}),
     "naive_lift": (jobs.naive_lift, intervention.NAIVE_LIFT_SQL, STATS),
     "naive_lift_top": (jobs.naive_lift_top, intervention.NAIVE_LIFT_TOP_SQL, STATS),

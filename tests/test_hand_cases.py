@@ -243,3 +243,34 @@ def test_store_week_holiday_codes(spark):
     assert (sw[3]["holiday_week"], sw[3]["state_holiday_strength"], sw[3]["state_holiday_type"]) == (0, 0, None)
     assert float(sw[1]["promo_share"]) == 0.5 and sw[1]["promo_week"] == 1
     assert sw[2]["promo_share"] is None and sw[3]["weekly_sales"] is None
+
+
+def test_basket_trend_hand_case(spark):
+    d = dt.date.fromisoformat
+    # Made-up panel days; the odd ones (closed, NULL sales or customers,
+    # zero customers) must be ignored. Week 202103 is missing, so store 1's
+    # weeks are numbered 1, 2, 3.
+    rows = [
+        (1, d("2021-01-04"), 100, 10, 1),
+        (1, d("2021-01-05"), 100, 10, 1),
+        (1, d("2021-01-06"), 0, 0, 0),
+        (1, d("2021-01-07"), None, 5, 1),
+        (1, d("2021-01-08"), 50, 0, 1),
+        (1, d("2021-01-09"), 30, None, 1),
+        (1, d("2021-01-11"), 330, 30, 1),
+        (1, d("2021-01-25"), 480, 40, 1),
+        (2, d("2021-01-04"), 50, 5, 1),
+        (3, d("2021-01-04"), 70, 7, 0),
+    ]
+    panel = spark.createDataFrame(rows, "store long, date date, sales long, customers int, open int")
+    got = as_dict(segmentation.basket_trend(panel))
+    assert set(got) == {1, 2}
+    one = got[1]
+    assert one["weeks"] == 3
+    assert one["avg_weekly_customers"] == pytest.approx(30.0)
+    assert one["avg_basket"] == pytest.approx(1010 / 90)
+    assert one["customer_slope"] == pytest.approx(10.0)
+    assert one["basket_slope"] == pytest.approx(1.0)
+    two = got[2]
+    assert two["weeks"] == 1 and two["avg_basket"] == pytest.approx(10.0)
+    assert two["customer_slope"] is None and two["basket_slope"] is None

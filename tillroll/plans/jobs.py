@@ -240,6 +240,10 @@ def trend_slope(spark: SparkSession, base: str) -> DataFrame:
     return segmentation.trend_slope(store_week_frame(spark, base))
 
 
+def basket_trend(spark: SparkSession, base: str) -> DataFrame:
+    return segmentation.basket_trend(current(spark, base))
+
+
 def store_rolling_volatility(spark: SparkSession, base: str) -> DataFrame:
     return segmentation.store_rolling_volatility(store_week_frame(spark, base))
 
