@@ -86,6 +86,7 @@ CASES = {
     "bottom_stores_by_lift": (jobs.bottom_stores_by_lift, kpis.BOTTOM_STORES_BY_LIFT_SQL, ROUNDED),
     "lift_by_store_type": (jobs.lift_by_store_type, intervention.LIFT_BY_STORE_TYPE_SQL, ROUNDED),
     "promo_carryover": (jobs.promo_carryover, intervention.PROMO_CARRYOVER_SQL, STATS),
+    "holiday_lift": (jobs.holiday_lift, intervention.HOLIDAY_LIFT_SQL, STATS),
     "promo_diff_in_diff": (jobs.promo_diff_in_diff, intervention.PROMO_DIFF_IN_DIFF_SQL, STATS),
     "sales_anomalies": (jobs.sales_anomalies, anomalies.SALES_ANOMALIES_SQL, STATS),
 }

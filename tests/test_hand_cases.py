@@ -274,3 +274,32 @@ def test_basket_trend_hand_case(spark):
     two = got[2]
     assert two["weeks"] == 1 and two["avg_basket"] == pytest.approx(10.0)
     assert two["customer_slope"] is None and two["basket_slope"] is None
+
+
+def test_holiday_lift_hand_case(spark):
+    # Made-up residual rows: (store, promo_week, holiday_week, type, residual).
+    rows = [
+        (1, 0, 0, None, 10.0),
+        (1, 0, 0, None, -10.0),
+        (1, 0, 0, None, 3.0),
+        (1, 0, 1, "a", 25.0),
+        (1, 0, 1, "a", 15.0),
+        (1, 1, 1, "a", 100.0),
+        (1, 0, 1, "b", 50.0),
+        (1, 0, 1, None, 5.0),
+        (1, 0, 1, None, 7.0),
+        (2, 0, 1, "c", 1.0),
+        (2, 0, 1, "c", 2.0),
+    ]
+    res = spark.createDataFrame(
+        rows,
+        "store long, promo_week int, holiday_week int, state_holiday_type string, "
+        "residual_sales double",
+    )
+    got = {
+        (r["store"], r["state_holiday_type"]): (r["holiday_weeks"], r["clean_weeks"], r["holiday_lift"])
+        for r in intervention.holiday_lift(res).collect()
+    }
+    assert set(got) == {(1, "a"), (1, None)}
+    assert got[(1, "a")][:2] == (2, 3) and got[(1, "a")][2] == pytest.approx(19.0)
+    assert got[(1, None)][:2] == (2, 3) and got[(1, None)][2] == pytest.approx(5.0)

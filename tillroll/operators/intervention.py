@@ -289,6 +289,44 @@ def intervention_groups(res: DataFrame) -> DataFrame:
     )
 
 
+def holiday_lift(res: DataFrame, min_weeks: int = 2) -> DataFrame:
+    """Per store and state-holiday type, the residual of holiday weeks without promo.
+
+    ``holiday_lift`` is the mean residual of the store's non-promo weeks of
+    that holiday type minus the mean residual of its clean weeks, so it is
+    measured against the same seasonal baseline as promo lift. A NULL type is
+    an unrecognised holiday code. Keeps (store, type) pairs with at least
+    ``min_weeks`` such weeks.
+
+    One aggregate per (store, holiday flag, type) carries all the sums; the
+    clean mean is then read across a store's few aggregated rows.
+    """
+    groups = (
+        res.filter(F.col("promo_week") == 0)
+        .groupBy("store", "holiday_week", "state_holiday_type")
+        .agg(
+            F.count(F.lit(1)).alias("_n"),
+            F.avg("residual_sales").alias("_mean"),
+        )
+    )
+    per_store = Window.partitionBy("store")
+    is_clean = F.col("holiday_week") == 0
+    with_clean = groups.select(
+        "*",
+        F.max(F.when(is_clean, F.col("_n"))).over(per_store).alias("clean_weeks"),
+        F.max(F.when(is_clean, F.col("_mean"))).over(per_store).alias("_clean_mean"),
+    )
+    return with_clean.filter(
+        (F.col("holiday_week") == 1) & (F.col("_n") >= min_weeks) & F.col("clean_weeks").isNotNull()
+    ).select(
+        "store",
+        "state_holiday_type",
+        F.col("_n").alias("holiday_weeks"),
+        "clean_weeks",
+        (F.col("_mean") - F.col("_clean_mean")).alias("holiday_lift"),
+    )
+
+
 def promo_carryover(res: DataFrame) -> DataFrame:
     """Mean residual of non-promo weeks right after a promo week against other non-promo weeks.
 
@@ -593,3 +631,13 @@ SELECT lower(trim(m.store_type)) AS store_type, lower(trim(m.assortment)) AS ass
     AS pct_stores_positive_lift
 FROM lift JOIN store_master m ON m.store = lift.store GROUP BY 1, 2
 """
+
+HOLIDAY_LIFT_SQL = f"""
+WITH {RESIDUALS_CTE},
+g AS (SELECT store, holiday_week, state_holiday_type, count(*) AS n, avg(residual_sales) AS m
+      FROM res WHERE promo_week = 0 GROUP BY 1, 2, 3),
+c AS (SELECT store, n AS clean_weeks, m AS cm FROM g WHERE holiday_week = 0)
+SELECT g.store, g.state_holiday_type, g.n AS holiday_weeks, c.clean_weeks, g.m - c.cm AS holiday_lift
+FROM g JOIN c ON c.store = g.store
+WHERE g.holiday_week = 1 AND g.n >= 2
+"""

@@ -341,6 +341,10 @@ def promo_carryover(spark: SparkSession, base: str) -> DataFrame:
     return intervention.promo_carryover(residuals(spark, base))
 
 
+def holiday_lift(spark: SparkSession, base: str) -> DataFrame:
+    return intervention.holiday_lift(residuals(spark, base))
+
+
 def promo_diff_in_diff(spark: SparkSession, base: str) -> DataFrame:
     return intervention.promo_diff_in_diff(store_week_frame(spark, base))
 
