@@ -64,3 +64,13 @@ def test_daily_panel_is_never_collected_into_one_partition(spark, base):
 def test_dedupe_limits_versions_before_the_exchange(spark, base):
     plan = plan_of(jobs.current(spark, base))
     assert "WindowGroupLimit" in plan
+
+
+@pytest.mark.parametrize(
+    "name", ["store_features", "feature_buckets", "store_sales_forecast", "scenario_forecast"]
+)
+def test_multi_branch_jobs_read_the_daily_feed_at_most_once(spark, base, name):
+    """Jobs that read store_week along several branches build it once, then reuse it."""
+    plan = plan_of(getattr(jobs, name)(spark, base))
+    scans = [line for line in plan.splitlines() if "store_days" in line and "FileScan" in line]
+    assert len(scans) <= 1, f"{name} scans the daily feed {len(scans)} times"
