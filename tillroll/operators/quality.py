@@ -103,24 +103,25 @@ def store_gap_counts(days: DataFrame, limit: int | None = 20) -> DataFrame:
 
     which needs only aggregations keyed by (store, date) and by store, never a
     whole store's history in one task, so a store with very many rows cannot
-    skew it.
+    skew it. Each row emits a mark for its own date (counting the row) and one
+    for the next day; one aggregate per (store, date), combined map-side,
+    finds the dates marked both ways, and one per store adds up. The feed is
+    read once; only the first shuffle moves raw rows (after the map-side
+    combine), the second moves one row per store day, and there is no join.
     """
     keyed = days.select(*KEY).filter(F.col("store").isNotNull() & F.col("date").isNotNull())
-    rows = keyed.groupBy("store").agg(F.count(F.lit(1)).alias("n"))
-    distinct_days = keyed.distinct()
-    marks = distinct_days.select("store", "date", F.lit(1).alias("tag")).unionByName(
-        distinct_days.select("store", F.date_add("date", 1).alias("date"), F.lit(2).alias("tag"))
+    mark = F.explode(
+        F.array(
+            F.struct(F.col("date").alias("d"), F.lit(1).alias("tag"), F.lit(1).alias("m")),
+            F.struct(F.date_add("date", 1).alias("d"), F.lit(2).alias("tag"), F.lit(0).alias("m")),
+        )
     )
-    steps = (
-        marks.groupBy("store", "date")
-        .agg(F.bit_or("tag").alias("tags"))
-        .filter(F.col("tags") == 3)
-        .groupBy("store")
-        .agg(F.count(F.lit(1)).alias("steps"))
+    marks = keyed.select("store", mark.alias("_k")).select("store", "_k.d", "_k.tag", "_k.m")
+    per_day = marks.groupBy("store", "d").agg(
+        F.bit_or("tag").alias("tags"), F.sum("m").alias("rows")
     )
-    out = rows.join(steps, "store", "left").select(
-        "store",
-        (F.col("n") - 1 - F.coalesce(F.col("steps"), F.lit(0))).cast("bigint").alias("gap_count"),
+    out = per_day.groupBy("store").agg(
+        (F.sum("rows") - 1 - F.count_if(F.col("tags") == 3)).cast("bigint").alias("gap_count")
     )
     ordered = out.orderBy(F.col("gap_count").desc(), F.col("store").asc())
     return ordered.limit(limit) if limit is not None else ordered
@@ -212,19 +213,16 @@ def store_master_conformance(panel: DataFrame, master: DataFrame) -> DataFrame:
     """Panel stores missing from the master or placed there in another district.
 
     A store's panel district is its most frequent non-NULL district (ties: the
-    smallest code).
+    smallest code); NULL when all its districts are NULL. Rows are counted per
+    (store, district) in one aggregate, NULL district included, so every panel
+    store comes out of it without a second pass over the panel.
     """
-    counts = (
-        panel.filter(F.col("district").isNotNull())
-        .groupBy("store", "district")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    top = counts.groupBy("store").agg(
-        F.min_by("district", F.struct((-F.col("n")).alias("neg_n"), F.col("district"))).alias(
-            "panel_district"
-        )
+    counts = panel.groupBy("store", "district").agg(F.count(F.lit(1)).alias("n"))
+    rank_key = F.when(
+        F.col("district").isNotNull(),
+        F.struct((-F.col("n")).alias("neg_n"), F.col("district")),
     )
-    stores = panel.select("store").distinct().join(top, "store", "left")
+    stores = counts.groupBy("store").agg(F.min_by("district", rank_key).alias("panel_district"))
     ref = master.select(
         "store", F.upper(F.trim("district")).alias("master_district"), F.lit(True).alias("_known")
     )
