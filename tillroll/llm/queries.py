@@ -9,7 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.llm import similar_documents
+from tillroll.llm import (
+    decontaminate,
+    licenses,
+    repeated_lines,
+    similar_documents,
+    url_filter,
+)
 
 
 def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -19,3 +25,25 @@ def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
     """Groups of documents whose five-word shingles overlap by 80 % or more."""
     return similar_documents.document_components(_table(spark, base, "documents"))
+
+
+def license_scan(spark: SparkSession, base: str) -> DataFrame:
+    """Documents that are a known licence text, and the licence notices in the others."""
+    known = spark.createDataFrame(licenses.known_licenses(), "license string, text string")
+    return licenses.license_matches(_table(spark, base, "documents"), known)
+
+
+def url_verdicts(spark: SparkSession, base: str) -> DataFrame:
+    """Which pages to keep, judged by their web address."""
+    return url_filter.judge_urls(_table(spark, base, "pages"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, base: str) -> DataFrame:
+    """The documents without lines that repeat an earlier line of the corpus."""
+    return repeated_lines.remove_repeated_lines(_table(spark, base, "documents"))
+
+
+def benchmark_contamination(spark: SparkSession, base: str) -> DataFrame:
+    """How much of each document is benchmark text."""
+    found = decontaminate.contamination(_table(spark, base, "documents"), _table(spark, base, "benchmark"))
+    return found.drop("digest")

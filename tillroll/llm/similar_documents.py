@@ -64,19 +64,58 @@ def document_sets(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
     )
 
 
+_PACKED = "part int, ids binary, sizes binary, counts binary, items binary, holders binary"
+
+
+def _pack(part, ids, sizes, items, holders) -> pa.RecordBatch:
+    """One row for each part: its sets, and their shingles one after the other."""
+    order = np.lexsort((ids, part))
+    part, ids, sizes, items, holders = (x[order] for x in (part, ids, sizes, items, holders))
+    edges = np.flatnonzero(np.diff(part)) + 1
+    rows = []
+    for a, b in zip([0, *edges], [*edges, len(part)]):
+        first = np.flatnonzero(np.diff(ids[a:b], prepend=ids[a] ^ 1))
+        counts = np.diff(first, append=b - a).astype(np.uint32)
+        packed = (ids[a:b][first], sizes[a:b][first], counts, items[a:b], holders[a:b])
+        rows.append((int(part[a]), *(x.tobytes() for x in packed)))
+    types = [pa.int32()] + [pa.binary()] * 5
+    return pa.RecordBatch.from_arrays(
+        [pa.array(c, t) for c, t in zip(zip(*rows), types)],
+        ["part", "ids", "sizes", "counts", "items", "holders"],
+    )
+
+
+def _unpack(batches) -> tuple[np.ndarray, ...]:
+    """Set id, set size, shingle and number of holders of every packed shingle of a partition."""
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.uint32))]
+    for batch in batches:
+        columns = [batch.column(c).to_pylist() for c in ("ids", "sizes", "counts", "items", "holders")]
+        for ids, sizes, counts, items, holders in zip(*columns):
+            counts = np.frombuffer(counts, np.uint32)
+            found.append(
+                (
+                    np.repeat(np.frombuffer(ids, np.int64), counts),
+                    np.repeat(np.frombuffer(sizes, np.uint32), counts),
+                    np.frombuffer(items, np.int64),
+                    np.frombuffer(holders, np.uint32),
+                )
+            )
+    return tuple(np.concatenate(x) for x in zip(*found))
+
+
 def shared_shingles(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Sets that may have a partner: ``(set_id, n, items)``.
 
     ``items`` lists the shingles that occur in other sets too, as structs of the
     number of such sets and the shingle, rarest first. Shingles travel packed,
-    one row for each block of text and part of the hash space, and a task sends
-    equal sets once.
+    first to the part of the hash space where their sets are counted, then
+    back to their set. A task sends equal sets once.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     configured = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     parts = max(configured, math.ceil(size / BYTES_PER_PARTITION))
 
-    def pack(batches):
+    def send(batches):
         sent = set()
         for _, texts in text_blocks(batches):
             hashes, bounds = block_words(texts)
@@ -87,74 +126,55 @@ def shared_shingles(docs: DataFrame, words: int, percent: int) -> DataFrame:
                     sent.add(key)
                     ids.append(key)
                     sets.append(items)
-            if not sets:
-                continue
-            sizes = np.array([len(s) for s in sets], np.uint32)
-            items = np.concatenate(sets)
-            owner = np.repeat(np.arange(len(sets)), sizes)
-            part = (items >> np.uint64(33)) % np.uint64(parts)
-            order = np.argsort(part, kind="stable")
-            items, owner, part = items[order], owner[order], part[order]
-            ids = np.array(ids, np.int64)
-            rows = []
-            edges = np.flatnonzero(np.diff(part)) + 1
-            for a, b in zip([0, *edges], [*edges, len(part)]):
-                present, counts = np.unique(owner[a:b], return_counts=True)
-                packed = (ids[present], sizes[present], counts.astype(np.uint32), items[a:b])
-                rows.append((int(part[a]), *(x.tobytes() for x in packed)))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*rows), [pa.int32()] + [pa.binary()] * 4)],
-                ["part", "ids", "sizes", "counts", "items"],
-            )
+            if sets:
+                sizes = np.array([len(s) for s in sets], np.uint32)
+                items = np.concatenate(sets)
+                part = (items >> np.uint64(33)) % np.uint64(parts)
+                none = np.zeros(len(items), "V0")
+                yield _pack(part, np.repeat(np.array(ids), sizes), np.repeat(sizes, sizes), items, none)
 
     def count(batches):
-        ids, sizes, items = [], [], []
-        for batch in batches:
-            columns = [batch.column(c).to_pylist() for c in ("ids", "sizes", "counts", "items")]
-            for i, s, c, x in zip(*columns):
-                c = np.frombuffer(c, np.uint32)
-                ids.append(np.repeat(np.frombuffer(i, np.int64), c))
-                sizes.append(np.repeat(np.frombuffer(s, np.uint32), c))
-                items.append(np.frombuffer(x, np.int64))
-        if not ids:
+        ids, sizes, items, _ = _unpack(batches)
+        if not len(ids):
             return
-        ids, sizes, items = map(np.concatenate, (ids, sizes, items))
         order = np.lexsort((ids, items))
         ids, sizes, items = ids[order], sizes[order], items[order]
         new_item = np.diff(items, prepend=items[0] ^ 1) != 0
         kept = new_item | (np.diff(ids, prepend=0) != 0)
         ids, sizes, items, new_item = ids[kept], sizes[kept], items[kept], new_item[kept]
         group = np.cumsum(new_item) - 1
-        holders = np.bincount(group)[group]
-        shared = np.flatnonzero(holders > 1)
-        shared = shared[np.argsort(ids[shared], kind="stable")]
-        if not len(shared):
-            return
-        ids, sizes, items, holders = (x[shared] for x in (ids, sizes, items, holders))
-        starts = np.flatnonzero(np.diff(ids, prepend=ids[0] ^ 1))
-        offsets = pa.array(np.append(starts, len(ids)), pa.int32())
+        holders = np.bincount(group)[group].astype(np.uint32)
+        shared = holders > 1
+        if shared.any():
+            yield _pack(*(x[shared] for x in (ids % parts, ids, sizes, items, holders)))
+
+    def gather(batches):
+        ids, sizes, items, holders = _unpack(batches)
+        order = np.lexsort((items, holders, ids))
+        ids, sizes, items, holders = ids[order], sizes[order], items[order], holders[order]
+        _, first, counts = np.unique(ids, return_index=True, return_counts=True)
+        many = counts * 100 >= sizes[first].astype(np.int64) * percent
+        kept = np.repeat(many, counts)
+        pairs = pa.StructArray.from_arrays(
+            [pa.array(holders[kept].astype(np.int64)), pa.array(items[kept])], ["holders", "item"]
+        )
+        offsets = pa.array(np.append(0, np.cumsum(counts[many])), pa.int32())
         yield pa.RecordBatch.from_arrays(
             [
-                pa.array(ids[starts]),
-                pa.array(sizes[starts].astype(np.int64)),
-                pa.ListArray.from_arrays(offsets, pa.array(holders.astype(np.int64))),
-                pa.ListArray.from_arrays(offsets, pa.array(items)),
+                pa.array(ids[first][many]),
+                pa.array(sizes[first][many].astype(np.int64)),
+                pa.ListArray.from_arrays(offsets, pairs),
             ],
-            ["set_id", "n", "holders", "items"],
+            ["set_id", "n", "items"],
         )
 
-    packed = docs.select("text").mapInArrow(
-        pack, "part int, ids binary, sizes binary, counts binary, items binary"
-    )
-    shared = packed.repartitionById(parts, "part").mapInArrow(
-        count, "set_id long, n long, holders array<long>, items array<long>"
-    )
-    pairs = F.arrays_zip(F.col("holders"), F.col("items").alias("item"))
     return (
-        shared.groupBy("set_id", "n")
-        .agg(F.flatten(F.collect_list(pairs)).alias("items"))
-        .where(F.size("items") * 100 >= F.col("n") * percent)
-        .withColumn("items", F.array_sort("items"))
+        docs.select("text")
+        .mapInArrow(send, _PACKED)
+        .repartitionById(parts, "part")
+        .mapInArrow(count, _PACKED)
+        .repartitionById(parts, "part")
+        .mapInArrow(gather, "set_id long, n long, items array<struct<holders: long, item: long>>")
     )
 
 
@@ -185,23 +205,41 @@ def heavy_from(sets: DataFrame, percent: int) -> int:
 
 
 def _keys(sets: DataFrame, percent: int) -> DataFrame:
-    """``(key, set_id, n)``: two similar sets have a key in common."""
+    """``(key, left, set_id, n, typical)``: two similar sets have a key in common.
+
+    ``left`` is how many shared shingles the set has from the key's first one on.
+    ``typical`` is high for a set that most others of its kind derive from.
+    """
     boundary = heavy_from(sets, percent)
     rare = _prefix(percent, 2)
     subsets = F.flatten(
         F.transform(
             rare,
             lambda x, i: F.transform(
-                F.slice(rare, i + 2, F.size(rare)), lambda y: F.xxhash64(x["item"], y["item"])
+                F.slice(rare, i + 2, F.size(rare)),
+                lambda y: F.struct(F.xxhash64(x["item"], y["item"]).alias("key"), i.alias("place")),
             ),
         )
     )
-    light = sets.where(F.col("n") < boundary).select(F.explode(subsets).alias("key"), "set_id", "n")
+    single = F.transform(
+        _prefix(percent, 1), lambda x, i: F.struct(x["item"].alias("key"), i.alias("place"))
+    )
+    held = F.aggregate("items", F.lit(0).cast("long"), lambda s, x: s + x["holders"])
+    sets = sets.withColumn("typical", held / F.col("n"))
     # Light sets just under the boundary can be partners of heavy ones.
-    heavy = sets.where(F.col("n") * 100 >= boundary * percent).select(
-        F.explode(_prefix(percent, 1)["item"]).alias("key"), "set_id", "n"
+    light, heavy = F.col("n") < boundary, F.col("n") * 100 >= boundary * percent
+    return (
+        sets.where(light)
+        .withColumn("at", F.explode(subsets))
+        .union(sets.where(heavy).withColumn("at", F.explode(single)))
+        .select("at.key", (F.size("items") - F.col("at.place")).alias("left"), "set_id", "n", "typical")
     )
-    return light.union(heavy)
+
+
+def _may_fit(x: str, y: str, percent: int):
+    """Whether sizes and places in the list leave room for enough common shingles."""
+    both = F.col(f"{x}.n") + F.col(f"{y}.n")
+    return F.least(f"{x}.left", f"{y}.left", f"{x}.n", f"{y}.n") * (100 + percent) >= both * percent
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -220,33 +258,35 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 def set_links(sets: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
     """``(node, label)`` for the sets of ``shared_shingles`` that are linked with another one."""
-    fits = lambda x, y: (F.least(x, y) * 100 >= F.greatest(x, y) * percent)
-    keys = _keys(sets, percent)
-    lists = keys.groupBy("key").agg(
-        F.min(F.struct("set_id", "n")).alias("hub"), F.count("*").alias("members")
-    )
+    member = F.struct("typical", "set_id", "n", "left").alias("member")
+    pair = lambda x, y: (F.least(x, y).alias("a"), F.greatest(x, y).alias("b"))
+    keys = _keys(sets, percent).select("key", member)
+    lists = keys.groupBy("key").agg(F.max("member").alias("hub"), F.count("*").alias("members"))
     keys = cut_lineage(keys.join(lists.where("members > 1").drop("members"), "key"))
     stars = (
-        keys.where((F.col("set_id") != F.col("hub.set_id")) & fits(F.col("n"), F.col("hub.n")))
-        .select(F.col("hub.set_id").alias("a"), F.col("set_id").alias("b"))
+        keys.where("member.set_id <> hub.set_id")
+        .where(_may_fit("member", "hub", percent))
+        .select(*pair("hub.set_id", "member.set_id"))
         .distinct()
     )
     links = cut_lineage(_verified(stars, sets, percent))
     labels = component_labels(links).withColumnRenamed("node", "set_id")
 
-    members = keys.join(labels, "set_id", "left").select(
-        "key", "set_id", "n", F.coalesce("label", "set_id").alias("label")
+    members = (
+        keys.select("key", "member", F.col("member.set_id").alias("set_id"))
+        .join(labels, "set_id", "left")
+        .select("key", "member", F.coalesce("label", "set_id").alias("label"))
     )
     parts = members.groupBy("key", "label").count()
     main = parts.groupBy("key").agg(
         F.max_by("label", F.struct("count", "label")).alias("main"), F.count("*").alias("parts")
     )
-    members = cut_lineage(members.join(main.where("parts > 1"), "key"))
-    apart = members.where("label <> main").select("key", *(F.col(c).alias(f"{c}_a") for c in ("set_id", "n", "label")))
+    members = cut_lineage(members.join(main.where("parts > 1").drop("parts"), "key"))
+    apart = members.where("label <> main").selectExpr("key", "member as one", "label as one_label")
     rest = (
         apart.join(members, "key")
-        .where((F.col("label_a") != F.col("label")) & fits(F.col("n_a"), F.col("n")))
-        .select(F.least("set_id_a", "set_id").alias("a"), F.greatest("set_id_a", "set_id").alias("b"))
+        .where((F.col("one_label") != F.col("label")) & _may_fit("one", "member", percent))
+        .select(*pair("one.set_id", "member.set_id"))
         .distinct()
     )
     return component_labels(links.union(_verified(rest, sets, percent)))
