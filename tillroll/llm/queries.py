@@ -7,13 +7,20 @@ The folder holds ``documents`` (doc_id, text, lang, source, n_chars),
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.llm import (
     decontaminate,
+    encoding,
+    language,
     licenses,
+    nearest,
     repeated_lines,
     similar_documents,
+    token_counts,
     url_filter,
 )
 
@@ -47,3 +54,44 @@ def benchmark_contamination(spark: SparkSession, base: str) -> DataFrame:
     """How much of each document is benchmark text."""
     found = decontaminate.contamination(_table(spark, base, "documents"), _table(spark, base, "benchmark"))
     return found.drop("digest")
+
+
+def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth vector, searched in the whole table."""
+    vectors = _table(spark, base, "embeddings")
+    return nearest.nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def tokenizer_file(name: str, folder: str | None = None) -> str:
+    """Path of a tokenizer file, by default in the folder that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def encoded_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Token ids of every document and the text decoded from them, as digests."""
+    ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    encoded = encoding.encode_texts(_table(spark, base, "documents"), ranks)
+    return encoding.decode_texts(encoded, ranks).select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def _held_out() -> Column:
+    """A quarter of the documents, from which the language model never learns."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+
+
+def document_languages(spark: SparkSession, base: str) -> DataFrame:
+    """The language of every document, learned from three quarters of the labelled ones."""
+    docs = _table(spark, base, "documents")
+    model = language.train(docs.where(~_held_out()))
+    return language.identify(docs, model).select("doc_id", _held_out().alias("held_out"), "lang_pred", "score")
+
+
+def document_token_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds a context of 1024 tokens."""
+    counts = token_counts.count_tokens(_table(spark, base, "documents"), tokenizer_file("byte_bpe_50k.json"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > 1024)
