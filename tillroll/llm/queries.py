@@ -19,6 +19,7 @@ from tillroll.llm import (
     licenses,
     nearest,
     repeated_lines,
+    repeated_passages,
     similar_documents,
     token_counts,
     url_filter,
@@ -95,3 +96,9 @@ def document_token_counts(spark: SparkSession, base: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds a context of 1024 tokens."""
     counts = token_counts.count_tokens(_table(spark, base, "documents"), tokenizer_file("byte_bpe_50k.json"))
     return counts.withColumn("over_limit", F.col("n_tokens") > 1024)
+
+
+def documents_without_repeated_passages(spark: SparkSession, base: str) -> DataFrame:
+    """How much of each document repeats earlier passages, and a digest of the rest."""
+    found = repeated_passages.remove_repeated_passages(_table(spark, base, "documents"))
+    return found.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
