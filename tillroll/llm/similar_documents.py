@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.components import component_labels
 from tillroll.llm.wordhash import block_words, shingles, text_blocks
-from tillroll.plans.storage import cut_lineage
+from tillroll.plans.storage import broadcast_if_small, cut_lineage
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
@@ -319,3 +319,16 @@ def document_components(
     return described.join(found, "set_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )
+
+
+def remove_near_duplicates(docs: DataFrame) -> DataFrame:
+    """``docs`` with one document of each component, that with the smallest ``doc_id``.
+
+    If a row without a ``doc_id`` has a near duplicate with one, all rows without one go. Columns stay as they are.
+    """
+    components = document_components(docs.select("doc_id", "text"))
+    dropped = components.where("component_id is not null and not doc_id <=> component_id").select(
+        F.col("doc_id").alias("id")
+    )
+    dropped = broadcast_if_small(cut_lineage(dropped.distinct()))
+    return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["id"]), "left_anti")
