@@ -258,24 +258,24 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 def set_links(sets: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
     """``(node, label)`` for the sets of ``shared_shingles`` that are linked with another one."""
-    member = F.struct("typical", "set_id", "n", "left").alias("member")
     pair = lambda x, y: (F.least(x, y).alias("a"), F.greatest(x, y).alias("b"))
+    member = F.struct("typical", "set_id", "n", "left").alias("member")
     keys = _keys(sets, percent).select("key", member)
     lists = keys.groupBy("key").agg(F.max("member").alias("hub"), F.count("*").alias("members"))
-    keys = cut_lineage(keys.join(lists.where("members > 1").drop("members"), "key"))
-    stars = (
-        keys.where("member.set_id <> hub.set_id")
-        .where(_may_fit("member", "hub", percent))
-        .select(*pair("hub.set_id", "member.set_id"))
-        .distinct()
+    met = (F.col("member.set_id") != F.col("hub.set_id")) & _may_fit("member", "hub", percent)
+    # Narrow rows, since there is one for each set and key.
+    keys = cut_lineage(
+        keys.join(lists.where("members > 1"), "key").select(
+            "key", "member.set_id", "member.left", F.when(met, F.col("hub.set_id")).alias("hub")
+        )
     )
+    stars = keys.where("hub is not null").select(*pair("hub", "set_id")).distinct()
     links = cut_lineage(_verified(stars, sets, percent))
     labels = component_labels(links).withColumnRenamed("node", "set_id")
 
-    members = (
-        keys.select("key", "member", F.col("member.set_id").alias("set_id"))
-        .join(labels, "set_id", "left")
-        .select("key", "member", F.coalesce("label", "set_id").alias("label"))
+    labelled = sets.select("set_id", "n").join(labels, "set_id", "left")
+    members = keys.join(labelled, "set_id").select(
+        "key", F.struct("set_id", "n", "left").alias("member"), F.coalesce("label", "set_id").alias("label")
     )
     parts = members.groupBy("key", "label").count()
     main = parts.groupBy("key").agg(
