@@ -28,7 +28,7 @@ GRAM = 16
 # Text that one partition takes in.
 BYTES_PER_PARTITION = 16 << 20
 # String starts of one batch.
-BATCH_STARTS = 1 << 16
+BATCH_STARTS = 1 << 18
 
 
 def anchors(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
@@ -170,7 +170,8 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame
                 passage = found[i][start : start + n + length - 1]
                 # Texts come in order, so a passage seen before is settled and only its place is sent.
                 settled = first.setdefault(passage, at) != at
-                rows.append(((gram >> 33) % parts, *at, len(passage), None if settled else passage))
+                part = at[0] if settled else gram >> 33
+                rows.append((part % parts, *at, len(passage), None if settled else passage))
         columns = list(zip(*rows)) or [()] * 5
         types = (pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
         return pa.table([pa.array(c, t) for c, t in zip(columns, types)], ["part", "doc", "start", "size", "passage"])
