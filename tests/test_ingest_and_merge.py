@@ -74,6 +74,13 @@ def test_panel_upsert_rewrites_only_changed_dates(spark, scratch):
     assert panel.merge_panel(spark, changed, path) == 1
     got = sorted(tuple(r) for r in panel.read_panel_table(spark, path).collect())
     assert got == sorted(tuple(r) for r in changed.collect())
+    # A date that leaves the panel leaves the table too, once.
+    fewer = changed.filter(F.col("date") != dt.date(2021, 1, 5))
+    assert fewer.count() < changed.count()
+    assert panel.merge_panel(spark, fewer, path) == 1
+    assert panel.merge_panel(spark, fewer, path) == 0
+    got = sorted(tuple(r) for r in panel.read_panel_table(spark, path).collect())
+    assert got == sorted(tuple(r) for r in fewer.collect())
 
 
 def test_latest_version_and_corrections(spark):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 import random
@@ -126,13 +127,32 @@ def test_level_shift_found_at_the_break(spark):
     assert [(s["shift_week"], s["direction"]) for s in shifts] == [(202121, "up")]
 
 
+def test_distant_breaks_and_a_step_between_flat_levels(spark):
+    """Store 1 breaks twice, 26 weeks apart, with small waves; store 2 steps from one flat level to another."""
+    weeks = [202101 + i for i in range(52)] + [202201 + i for i in range(26)]
+    waves = [(1, w, 1000 + i % 3 * 10 + 500 * (i >= 26) + 900 * (i >= 52)) for i, w in enumerate(weeks)]
+    flat = [(2, w, 1000 if i < 30 else 2000) for i, w in enumerate(weeks)]
+    sw = spark.createDataFrame(waves + flat, "store long, year_week int, weekly_sales long")
+    got = {(r["store"], r["shift_week"]) for r in anomalies.level_shifts(sw).collect()}
+    assert got == {(1, 202127), (1, 202201), (2, 202131)}
+
+
+def test_history_ends_at_the_origin_and_leaves_out_closed_stores(spark):
+    rows = [(s, w) for s in (1, 2, 3) for w in (202310, 202311, 203312)]
+    master = [(1, None), (2, dt.date(2023, 3, 1)), (3, dt.date(2024, 1, 1))]
+    got = forecast.trading_history(
+        spark.createDataFrame(rows, "store long, year_week int"),
+        spark.createDataFrame(master, "store long, closed_on date"),
+        dt.date(2023, 3, 13),
+    )
+    assert {tuple(r) for r in got.collect()} == {(s, w) for s in (1, 3) for w in (202310, 202311)}
+
+
 def test_forecast_beats_store_mean_on_held_out_weeks(spark, small_feed):
     """Fit on weeks before 2023-W14, forecast 13 weeks, compare with each store's mean."""
     sw = jobs.store_week_frame(spark, small_feed).filter(F.col("year_week").between(202053, 202326))
     train = sw.filter(F.col("year_week") < 202314)
     test = sw.filter(F.col("year_week") >= 202314).select("store", "year_week", F.col("weekly_sales").alias("actual"))
-    import datetime as dt
-
     weeks = forecast.future_weeks(dt.date(2023, 3, 27), 13)
     fc = forecast.store_sales_forecast(train, weeks)
     naive = train.groupBy("store").agg(F.avg("weekly_sales").alias("naive"))
@@ -146,8 +166,6 @@ def test_forecast_beats_store_mean_on_held_out_weeks(spark, small_feed):
 
 def test_scenario_adds_lift_only_on_planned_weeks(spark, small_feed):
     sw = jobs.store_week_frame(spark, small_feed)
-    import datetime as dt
-
     weeks = forecast.future_weeks(dt.date(2023, 7, 24), 4)
     plan = spark.createDataFrame(
         [(s, yw, p) for s in (1, 2, 3) for (yw, _), p in zip(weeks, (1, 0, 1, 0))],

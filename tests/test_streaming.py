@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from tillroll.plans import jobs
 from tillroll.sources.tables import STORE_DAYS_SCHEMA
 from tillroll.streaming import store_week_upsert, validation_counts
 
@@ -44,13 +45,13 @@ def test_upsert_handles_revisions_late_rows_and_restarts(spark, scratch):
     landing, target, ckpt = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt"
     batches = deliveries()
     land(spark, landing, batches[0], 1)
-    store_week_upsert.start(spark, landing, target, ckpt, 1, buckets=4).awaitTermination()
+    store_week_upsert.start(spark, landing, target, ckpt, 1).awaitTermination()
     first = {(r["store"], r["year_week"]): (r["weekly_sales"], r["days"]) for r in store_week_upsert.read_result(spark, target).collect()}
     assert first == {(1, 202101): (100, 1), (2, 202101): (50, 1)}
     land(spark, landing, batches[1], 2)
     land(spark, landing, batches[2], 3)
     # A restart from the same checkpoint picks up only the new files.
-    store_week_upsert.start(spark, landing, target, ckpt, 1, buckets=4).awaitTermination()
+    store_week_upsert.start(spark, landing, target, ckpt, 1).awaitTermination()
     got = {(r["store"], r["year_week"]): (r["weekly_sales"], r["days"]) for r in store_week_upsert.read_result(spark, target).collect()}
     assert got == EXPECTED_WEEKS
 
@@ -58,9 +59,9 @@ def test_upsert_handles_revisions_late_rows_and_restarts(spark, scratch):
 def test_upsert_replay_of_a_batch_changes_nothing(spark, scratch):
     target = f"{scratch}/out"
     batch = spark.createDataFrame(deliveries()[0] + deliveries()[2], STORE_DAYS_SCHEMA)
-    store_week_upsert.upsert_batch(spark, batch, target, 4)
+    store_week_upsert.store_batch(batch, 0, target)
     once = sorted(tuple(r) for r in store_week_upsert.read_result(spark, target).collect())
-    store_week_upsert.upsert_batch(spark, batch, target, 4)
+    store_week_upsert.store_batch(batch, 0, target)
     twice = sorted(tuple(r) for r in store_week_upsert.read_result(spark, target).collect())
     assert once == twice
 
@@ -86,3 +87,15 @@ def test_validation_counts_replayed_epoch_is_not_double_counted(spark, scratch):
     validation_counts.count_batch(spark, more, 1, target)
     r = validation_counts.read_result(spark, target).first()
     assert (r["rows"], r["copy_rows"]) == (4, 2)
+
+
+def test_jobs_take_in_deliveries_that_arrive_later(spark, scratch):
+    batches = deliveries()
+    land(spark, f"{scratch}/store_days.parquet", batches[0], 1)
+    assert jobs.stream_store_week_upsert(spark, scratch).count() == 2
+    assert jobs.stream_validation_counts(spark, scratch).count() == 1
+    land(spark, f"{scratch}/store_days.parquet", batches[1], 2)
+    land(spark, f"{scratch}/store_days.parquet", batches[2], 3)
+    weeks = jobs.stream_store_week_upsert(spark, scratch).collect()
+    assert {(r["store"], r["year_week"]): (r["weekly_sales"], r["days"]) for r in weeks} == EXPECTED_WEEKS
+    assert {r["batch_id"]: r["rows"] for r in jobs.stream_validation_counts(spark, scratch).collect()} == {1: 3, 2: 2, 3: 2}

@@ -88,15 +88,17 @@ def level_shifts(
         F.when(F.col("before_mean") != 0, change / F.abs(F.col("before_mean"))).alias(
             "relative_change"
         ),
-        F.when(pooled > 0, F.abs(change) / pooled).alias("score"),
+        # A step between two flat levels has no deviation and gets the top score.
+        F.when(pooled > 0, F.abs(change) / pooled)
+        .when(change != 0, F.lit(float("inf")))
+        .alias("score"),
     )
+    shift = (F.col("score") > min_score) & (F.abs(F.col("relative_change")) > min_change)
+    # The neighbourhood spans all weeks, not only those that could be breaks.
     local = Window.partitionBy("store").orderBy("shift_week").rowsBetween(-span, span)
     return (
-        scored.filter(
-            (F.col("score") > min_score) & (F.abs(F.col("relative_change")) > min_change)
-        )
-        .withColumn("_best", F.max("score").over(local))
-        .filter(F.col("score") == F.col("_best"))
+        scored.withColumn("_best", F.max(F.when(shift, F.col("score"))).over(local))
+        .filter(shift & (F.col("score") == F.col("_best")))
         .drop("_best")
         .withColumn("direction", F.when(F.col("after_mean") > F.col("before_mean"), "up").otherwise("down"))
     )

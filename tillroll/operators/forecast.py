@@ -69,30 +69,15 @@ def _week_calendar(weeks: list[tuple[int, dt.date]]) -> F.Column:
     )
 
 
-def promo2_plan(master: DataFrame, weeks: list[tuple[int, dt.date]]) -> DataFrame:
-    """Planned promo weeks from the store master's recurring promotion.
+def trading_history(sw: DataFrame, master: DataFrame, origin_monday: dt.date) -> DataFrame:
+    """``sw`` up to the week of ``origin_monday``, without stores that have closed by its end.
 
-    A store takes part when ``promo2 = 1``; a week is planned when its Monday
-    is on or after ``promo2_since`` and falls in a month listed in
-    ``promo2_interval`` (e.g. ``Jan,Apr,Jul,Oct``).
+    Later weeks are stray dates. Stores that the master lacks, or that have no closing day, stay.
     """
-    months = F.split(
-        F.regexp_replace(F.lower(F.coalesce("promo2_interval", F.lit(""))), " ", ""), ","
-    )
-    grid = master.select(
-        "store",
-        "promo2",
-        "promo2_since",
-        months.alias("_months"),
-        F.inline(_week_calendar(weeks)),
-    )
-    month = F.lower(F.date_format("monday", "MMM"))
-    planned = (
-        (F.col("promo2") == 1)
-        & (F.col("promo2_since").isNull() | (F.col("promo2_since") <= F.col("monday")))
-        & F.array_contains(F.col("_months"), month)
-    )
-    return grid.select("store", "year_week", F.when(planned, 1).otherwise(0).alias("promo_week"))
+    year, week, _ = origin_monday.isocalendar()
+    end = F.lit(origin_monday + dt.timedelta(days=7))
+    closed = master.filter(F.col("closed_on") <= end).select("store")
+    return sw.filter(F.col("year_week") <= year * 100 + week).join(closed, "store", "left_anti")
 
 
 def store_baselines(sw: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -26,6 +26,7 @@ from tillroll.operators import (
 )
 from tillroll.plans.storage import cut_lineage, dataset_dir
 from tillroll.sources import ingest, panel, publish, tables
+from tillroll.streaming import store_week_upsert, validation_counts
 
 EARLY = (202101, 202110)
 LATE = (202320, 202330)
@@ -373,19 +374,40 @@ def store_clusters(spark: SparkSession, base: str) -> DataFrame:
     return clusters.store_clusters(cut_lineage(store_features(spark, base)))
 
 
-def _future(sw: DataFrame, horizon: int = 13) -> list:
+def _history(spark: SparkSession, base: str, horizon: int = 13) -> tuple[DataFrame, list]:
+    """Weekly history of the stores that still trade, and the weeks to forecast."""
+    sw = store_week_table(spark, base)
     origin = forecast.forecast_origin(sw).first()["origin_monday"]
-    return forecast.future_weeks(origin, horizon)
+    history = forecast.trading_history(sw, tables.store_master(spark, base), origin)
+    return history, forecast.future_weeks(origin, horizon)
 
 
 def store_sales_forecast(spark: SparkSession, base: str) -> DataFrame:
     """Next 13 ISO weeks per store, promos planned as in the same weeks last year."""
-    sw = store_week_table(spark, base)
-    return forecast.store_sales_forecast(sw, _future(sw))
+    return forecast.store_sales_forecast(*_history(spark, base))
 
 
 def scenario_forecast(spark: SparkSession, base: str) -> DataFrame:
-    """Next 13 ISO weeks per store under the store master's recurring-promotion calendar."""
-    sw = store_week_table(spark, base)
-    plan = forecast.promo2_plan(tables.store_master(spark, base), _future(sw))
-    return forecast.scenario_forecast(sw, plan)
+    """Next 13 ISO weeks per store if it repeats last year's calendar of daily promotions."""
+    history, weeks = _history(spark, base)
+    return forecast.scenario_forecast(history, forecast.last_year_plan(history, weeks))
+
+
+# ---------------------------------------------------------------- streams
+
+
+def stream_store_week_upsert(spark: SparkSession, base: str) -> DataFrame:
+    """Take in all deliveries that the stream has not seen yet, and return the weeks per store."""
+    target = dataset_dir(spark, base, "stream_store_week")
+    # The pattern fits a single delivered file as well as a folder of them.
+    landing = f"{base}/store_days.parquet*"
+    store_week_upsert.start(spark, landing, target, f"{target}/_checkpoint").awaitTermination()
+    return store_week_upsert.read_result(spark, target)
+
+
+def stream_validation_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Take in all deliveries that the stream has not seen yet, and return the counts per delivery."""
+    target = dataset_dir(spark, base, "stream_validation_counts")
+    landing = f"{base}/store_days.parquet*"
+    validation_counts.start(spark, landing, target, f"{target}/_checkpoint").awaitTermination()
+    return validation_counts.read_result(spark, target)

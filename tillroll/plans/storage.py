@@ -13,7 +13,9 @@ import hashlib
 
 # Bumped whenever the layout of a written table changes (partitioning, bucket
 # count, columns), so a job never merges into a table written differently.
-LAYOUT_VERSION = "v2"
+LAYOUT_VERSION = "v3"
+# Delivered files that one micro-batch of a stream takes in.
+BYTES_PER_TRIGGER = 64 << 30
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -132,9 +132,9 @@ def current_panel(store_days: DataFrame, corrections: DataFrame) -> DataFrame:
 
 def unmatched_corrections(corrections: DataFrame, store_days: DataFrame) -> DataFrame:
     """Corrections naming a (store, date) that no feed row has, one per correction_id."""
-    feed_keys = store_days.select(*KEY).filter(
-        F.col("store").isNotNull() & F.col("date").isNotNull()
-    )
+    corrected = broadcast_if_small(cut_lineage(corrections.select(*KEY).distinct()))
+    # Only keys that a correction names are kept of the feed.
+    feed_keys = store_days.select(*KEY).join(corrected, KEY, "left_semi").distinct()
     return (
         corrections.join(feed_keys, KEY, "left_anti")
         .dropDuplicates(["correction_id"])
@@ -143,7 +143,9 @@ def unmatched_corrections(corrections: DataFrame, store_days: DataFrame) -> Data
 
 
 def read_panel_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(PANEL_SCHEMA).parquet(path).select(*PANEL_COLUMNS)
+    """The panel table; rows without a store only mark dates that have been emptied."""
+    rows = spark.read.schema(PANEL_SCHEMA).parquet(path).select(*PANEL_COLUMNS)
+    return rows.filter(F.col("store").isNotNull())
 
 
 def merge_panel(spark: SparkSession, panel: DataFrame, path: str) -> int:
@@ -151,12 +153,14 @@ def merge_panel(spark: SparkSession, panel: DataFrame, path: str) -> int:
 
     Only dates whose rows changed (new, revised or vanished keys) are
     rewritten, through dynamic partition overwrite, so a rerun on unchanged
-    input writes nothing and leaves the table as it was. Returns the number of
-    rewritten dates.
+    input writes nothing and leaves the table as it was. A date that has left the
+    panel is overwritten with a single row without a store, which readers skip.
+    Returns the number of rewritten dates.
     """
     if not path_exists(spark, path):
         panel.hint("rebalance", "date").write.mode("overwrite").partitionBy("date").parquet(path)
         return -1
+    panel = cut_lineage(panel)
     current = read_panel_table(spark, path)
     cols = PANEL_COLUMNS
     same = [panel[c].eqNullSafe(current[c]) for c in cols]
@@ -170,6 +174,8 @@ def merge_panel(spark: SparkSession, panel: DataFrame, path: str) -> int:
     if n_dates == 0:
         return 0
     rewrite = panel.join(broadcast_if_small(dates), "date", "left_semi")
+    emptied = dates.join(panel.select("date").distinct(), "date", "left_anti")
+    rewrite = rewrite.unionByName(emptied, allowMissingColumns=True)
     (
         rewrite.hint("rebalance", "date")
         .write.mode("overwrite")

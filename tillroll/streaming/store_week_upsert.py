@@ -1,24 +1,14 @@
 """Per-store ISO-week sales maintained from the feed read as a stream.
 
-Deliveries land as Parquet files in a folder; the stream picks them up in
-arrival order. Each micro-batch is upserted in ``foreachBatch``:
-
-1. The batch's rows (NULL store or date dropped) are keyed by (store, date)
-   and tagged with their ISO week and a store bucket. They are persisted for
-   the length of the upsert, so the delivered files are read once per batch.
-2. The day table's partitions for the (week, bucket) pairs the batch touches
-   are read, unioned with the batch, and reduced to the best version per
-   (store, date): latest ``loaded_at``, then largest ``batch_id``, ``sales``,
-   ``customers`` (NULL lowest).
-3. Those partitions of the day table, and the same partitions of the week
-   table (re-aggregated from the merged days), are replaced with dynamic
-   partition overwrite.
-
-Late or revised rows therefore rewrite only the weeks they fall in, and
-nothing is dropped for being late. Keeping the best version is idempotent, so
-if a micro-batch is replayed after a restart (Spark's file-source checkpoint
-replays the same files under the same batch id) the tables end up the same:
-no row is lost or counted twice. Corrections are not applied here.
+Each micro-batch reduces its rows to the best version of every (store, date):
+latest ``loaded_at``, then largest ``batch_id``, ``sales``, ``customers`` (NULL
+lowest). It writes them to a folder of its own, named by the micro-batch id, so
+no earlier rows are ever rewritten. A replay after a restart replaces only the
+folder of the replayed micro-batch: no row is lost or counted twice, wherever
+a run stops.
+
+Weeks are derived from the best version over all micro-batches, so late and
+revised rows count wherever they fall. Corrections are not applied here.
 """
 
 from __future__ import annotations
@@ -29,25 +19,11 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions import iso_week
-from tillroll.plans.storage import cut_lineage, path_exists
+from tillroll.plans.storage import BYTES_PER_TRIGGER
 from tillroll.sources.tables import STORE_DAYS_SCHEMA
 
 DAY_COLUMNS = ["store", "date", "sales", "customers", "batch_id", "loaded_at"]
-PARTITIONS = ["year_week", "bucket"]
-
-DAY_SCHEMA = T.StructType(
-    [f for f in STORE_DAYS_SCHEMA.fields if f.name in DAY_COLUMNS]
-    + [T.StructField("year_week", T.IntegerType()), T.StructField("bucket", T.IntegerType())]
-)
-WEEK_SCHEMA = T.StructType(
-    [
-        T.StructField("store", T.LongType()),
-        T.StructField("weekly_sales", T.LongType()),
-        T.StructField("days", T.LongType()),
-        T.StructField("year_week", T.IntegerType()),
-        T.StructField("bucket", T.IntegerType()),
-    ]
-)
+DAY_SCHEMA = T.StructType([f for f in STORE_DAYS_SCHEMA.fields if f.name in DAY_COLUMNS])
 
 
 def best_version(days: DataFrame) -> DataFrame:
@@ -61,53 +37,10 @@ def best_version(days: DataFrame) -> DataFrame:
     return days.withColumn("_v", F.row_number().over(order)).filter(F.col("_v") == 1).drop("_v")
 
 
-def _overwrite_partitions(df: DataFrame, path: str) -> None:
-    (
-        df.hint("rebalance", *PARTITIONS)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*PARTITIONS)
-        .parquet(path)
-    )
-
-
-def upsert_batch(spark: SparkSession, batch: DataFrame, target: str, buckets: int) -> None:
-    """Merge one micro-batch of feed rows into the day and week tables under ``target``."""
-    day_path, week_path = f"{target}/days", f"{target}/weeks"
-    rows = (
-        batch.filter(F.col("store").isNotNull() & F.col("date").isNotNull())
-        .select(*DAY_COLUMNS)
-        .withColumn("year_week", iso_week("date"))
-        .withColumn("bucket", F.pmod(F.xxhash64("store"), F.lit(buckets)).cast("int"))
-        .persist()
-    )
-    try:
-        _merge(spark, rows, day_path, week_path)
-    finally:
-        rows.unpersist()
-
-
-def _merge(spark: SparkSession, rows: DataFrame, day_path: str, week_path: str) -> None:
-    touched = cut_lineage(rows.select(*PARTITIONS).distinct())
-    weeks = sorted({r["year_week"] for r in touched.select("year_week").distinct().collect()})
-    if not weeks:
-        return
-    if path_exists(spark, day_path):
-        existing = (
-            spark.read.schema(DAY_SCHEMA)
-            .parquet(day_path)
-            .filter(F.col("year_week").isin(weeks))
-            .join(F.broadcast(touched), PARTITIONS, "left_semi")
-        )
-        candidates = existing.unionByName(rows)
-    else:
-        candidates = rows
-    merged = cut_lineage(best_version(candidates))
-    _overwrite_partitions(merged, day_path)
-    week_rows = merged.groupBy("store", *PARTITIONS).agg(
-        F.sum("sales").alias("weekly_sales"), F.count(F.lit(1)).alias("days")
-    )
-    _overwrite_partitions(week_rows, week_path)
+def store_batch(batch: DataFrame, epoch: int, target: str) -> None:
+    """Keep the best versions of one micro-batch in its own folder under ``target``."""
+    rows = batch.filter(F.col("store").isNotNull() & F.col("date").isNotNull()).select(*DAY_COLUMNS)
+    best_version(rows).write.mode("overwrite").parquet(f"{target}/days/epoch={epoch}")
 
 
 def start(
@@ -115,29 +48,23 @@ def start(
     landing: str,
     target: str,
     checkpoint: str,
-    max_files_per_trigger: int | None = None,
-    buckets: int = 64,
+    max_bytes_per_trigger: int = BYTES_PER_TRIGGER,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the upsert stream from the ``landing`` folder of delivered Parquet files.
+    """Start the upsert stream over the delivered Parquet files at ``landing``, a folder or pattern.
 
-    ``buckets`` must stay the same for the life of ``target``: it decides
-    which partition a store's rows live in.
-
-    With ``available_now`` the stream processes everything present (in several
-    micro-batches when ``max_files_per_trigger`` is set) and stops; otherwise it
-    keeps polling for new deliveries.
+    With ``available_now`` the stream processes everything present, in micro-batches
+    of about ``max_bytes_per_trigger``, and stops; otherwise it keeps polling for new deliveries.
     """
-    reader = spark.readStream.schema(STORE_DAYS_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    feed = reader.parquet(landing)
-    writer = (
-        feed.writeStream.foreachBatch(
-            lambda batch, _epoch: upsert_batch(spark, batch, target, buckets)
-        )
-        .option("checkpointLocation", checkpoint)
+    feed = (
+        spark.readStream.schema(STORE_DAYS_SCHEMA)
+        .option("maxBytesPerTrigger", max_bytes_per_trigger)
+        .option("recursiveFileLookup", True)
+        .parquet(landing)
     )
+    writer = feed.writeStream.foreachBatch(
+        lambda batch, epoch: store_batch(batch, epoch, target)
+    ).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="1 minute"
     )
@@ -145,9 +72,20 @@ def start(
 
 
 def read_result(spark: SparkSession, target: str) -> DataFrame:
-    """The maintained table: store, year_week, weekly_sales, days."""
-    return (
-        spark.read.schema(WEEK_SCHEMA)
-        .parquet(f"{target}/weeks")
-        .select("store", "year_week", "weekly_sales", "days")
+    """The maintained weeks: store, year_week, weekly_sales, days."""
+    days = best_version(spark.read.schema(DAY_SCHEMA).parquet(f"{target}/days"))
+    return days.groupBy("store", iso_week("date").alias("year_week")).agg(
+        F.sum("sales").alias("weekly_sales"), F.count(F.lit(1)).alias("days")
     )
+
+
+# Reference SQL (DuckDB) for the result after all deliveries, used by the tests.
+STORE_WEEK_UPSERT_SQL = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY store, date
+      ORDER BY loaded_at DESC, batch_id DESC, sales DESC NULLS LAST, customers DESC NULLS LAST) AS v
+  FROM store_days WHERE store IS NOT NULL AND date IS NOT NULL)
+SELECT store, CAST(yearweek(date) AS INTEGER) AS year_week,
+       CAST(sum(sales) AS BIGINT) AS weekly_sales, count(*) AS days
+FROM ranked WHERE v = 1 GROUP BY 1, 2
+"""

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.plans.storage import path_exists
+from tillroll.plans.storage import BYTES_PER_TRIGGER, broadcast_if_small, cut_lineage, path_exists
 from tillroll.sources.tables import REQUIRED_COLUMNS, STORE_DAY_COLUMNS, STORE_DAYS_SCHEMA
 
 ROW_SCHEMA = T.StructType(
@@ -73,12 +73,13 @@ def count_batch(spark: SparkSession, batch: DataFrame, epoch: int, target: str)
             .partitionBy("batch_id", "epoch")
             .parquet(row_path)
         )
-        touched = [r["batch_id"] for r in distinct.select("batch_id").distinct().collect()]
+        touched = cut_lineage(distinct.select("batch_id").distinct())
     finally:
         distinct.unpersist()
-    if not touched or not path_exists(spark, row_path):
+    if touched.isEmpty() or not path_exists(spark, row_path):
         return
-    stored = spark.read.schema(ROW_SCHEMA).parquet(row_path).filter(F.col("batch_id").isin(touched))
+    stored = spark.read.schema(ROW_SCHEMA).parquet(row_path)
+    stored = stored.join(broadcast_if_small(touched), "batch_id", "left_semi")
     merged = stored.groupBy(*STORE_DAY_COLUMNS).agg(F.sum("cnt").alias("cnt"))
     (
         delivery_counts(merged)
@@ -95,13 +96,15 @@ def start(
     landing: str,
     target: str,
     checkpoint: str,
-    max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int = BYTES_PER_TRIGGER,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the counting stream over the ``landing`` folder of delivered files."""
-    reader = spark.readStream.schema(STORE_DAYS_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = (
+        spark.readStream.schema(STORE_DAYS_SCHEMA)
+        .option("maxBytesPerTrigger", max_bytes_per_trigger)
+        .option("recursiveFileLookup", True)
+    )
     writer = (
         reader.parquet(landing)
         .writeStream.foreachBatch(lambda batch, epoch: count_batch(spark, batch, epoch, target))
@@ -118,3 +121,16 @@ def read_result(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.schema(COUNTS_SCHEMA).parquet(f"{target}/counts").select(
         "batch_id", "rows", "rejected_rows", "copy_rows", "first_loaded_at", "last_loaded_at"
     )
+
+
+# Reference SQL (DuckDB) for the counts after all deliveries, used by the tests.
+VALIDATION_COUNTS_SQL = """
+WITH d AS (
+  SELECT batch_id, count(*) AS n FROM (SELECT DISTINCT * FROM store_days) GROUP BY 1)
+SELECT s.batch_id, count(*) AS rows,
+       count(*) FILTER (WHERE date IS NULL OR store IS NULL OR sales IS NULL OR customers IS NULL
+                        OR open IS NULL OR promo IS NULL) AS rejected_rows,
+       count(*) - any_value(d.n) AS copy_rows,
+       min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at
+FROM store_days s JOIN d USING (batch_id) GROUP BY s.batch_id
+"""
