@@ -11,6 +11,7 @@ where a nearer vector would have collided often enough with high probability.
 from __future__ import annotations
 
 import math
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +38,7 @@ def usable(vectors: DataFrame) -> DataFrame:
     )
 
 
+@lru_cache(maxsize=4)
 def _directions(dims: int) -> np.ndarray:
     return np.random.default_rng(5).standard_normal((dims, PROJECTIONS))
 
@@ -68,25 +70,28 @@ class _Index:
         self.ids, self.vectors = ids, vectors
         self.lengths = np.sqrt((vectors * vectors).sum(1))
         places = (vectors / self.lengths[:, None]) @ _directions(vectors.shape[1])
-        self.order = np.argsort(places, axis=0, kind="stable").T.astype(np.int32)
-        self.places = np.sort(places, axis=0).T
+        # The arrays lie one after the other, far enough apart to be searched as one.
+        self.shift = np.arange(PROJECTIONS) * 4 * (np.abs(places).max() + 1)
+        self.order = np.argsort(places, axis=0, kind="stable").T.astype(np.int32).ravel()
+        self.places = (np.sort(places, axis=0).T + self.shift[:, None]).ravel()
 
     def search(self, query_id: int, query: np.ndarray, k: int) -> list[tuple[int, float]]:
         """The ``k`` nearest vectors found, nearest first, ties to the smaller id."""
         length = np.sqrt((query * query).sum())
-        centres = (query / length) @ _directions(len(query))
+        centres = (query / length) @ _directions(len(query)) + self.shift
         n = len(self.ids)
+        first = np.arange(PROJECTIONS) * n
         collisions = np.zeros(n, np.int32)
         scores = np.full(n, -np.inf)
         verified = self.ids == query_id
         others = n - int(verified.sum())
-        low = high = np.array([np.searchsorted(p, c) for p, c in zip(self.places, centres)])
+        low = high = np.clip(np.searchsorted(self.places, centres), first, first + n)
         half = FIRST_HALF_WINDOW
         while True:
-            lower = np.array([np.searchsorted(p, c - half) for p, c in zip(self.places, centres)])
-            upper = np.array([np.searchsorted(p, c + half, "right") for p, c in zip(self.places, centres)])
-            lower, upper = np.minimum(lower, low), np.maximum(upper, high)
-            new = [o[a:b] for o, *ends in zip(self.order, lower, low, high, upper) for a, b in (ends[:2], ends[2:])]
+            lower = np.clip(np.searchsorted(self.places, centres - half), first, low)
+            upper = np.clip(np.searchsorted(self.places, centres + half, "right"), high, first + n)
+            ends = zip(np.append(lower, high).tolist(), np.append(low, upper).tolist())
+            new = [self.order[a:b] for a, b in ends]
             collisions += np.bincount(np.concatenate(new), minlength=n).astype(np.int32)
             low, high = lower, upper
             found = np.flatnonzero((collisions >= MIN_COLLISIONS * PROJECTIONS) & ~verified)
