@@ -14,6 +14,8 @@ number grows with the logarithm of the text.
 from __future__ import annotations
 
 import math
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +29,8 @@ LENGTH = 100
 GRAM = 16
 # Text that one partition takes in.
 BYTES_PER_PARTITION = 16 << 20
+# Groups of grams that a task takes one after the other, each with levels of its own.
+GRAM_GROUPS = 16
 # String starts of one batch.
 BATCH_STARTS = 1 << 18
 
@@ -170,22 +174,28 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame
                 passage = found[i][start : start + n + length - 1]
                 # Texts come in order, so a passage seen before is settled and only its place is sent.
                 settled = first.setdefault(passage, at) != at
-                part = at[0] if settled else gram >> 33
-                rows.append((part % parts, *at, len(passage), None if settled else passage))
-        columns = list(zip(*rows)) or [()] * 5
-        types = (pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
-        return pa.table([pa.array(c, t) for c, t in zip(columns, types)], ["part", "doc", "start", "size", "passage"])
+                group, part = divmod(gram >> 33, parts)
+                if settled:
+                    part = at[0] % parts
+                rows.append((part, group % GRAM_GROUPS, *at, len(passage), None if settled else passage))
+        columns = list(zip(*rows)) or [()] * 6
+        types = (pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
+        names = ["part", "gram_group", "doc", "start", "size", "passage"]
+        return pa.table([pa.array(c, t) for c, t in zip(columns, types)], names)
 
     def scan(batches):
         rows, spans = [], []
         for batch in batches:
-            for doc, start, size, passage in zip(*(batch.column(c).to_pylist() for c in ("doc", "start", "size", "passage"))):
+            columns = (batch.column(c).to_pylist() for c in ("gram_group", "doc", "start", "size", "passage"))
+            for group, doc, start, size, passage in zip(*columns):
                 if passage is None:
                     spans.append((doc, start, start + size))
                 else:
-                    rows.append((doc, start, passage))
-        rows.sort(key=lambda r: r[:2])
-        spans += _spans(rows, length)
+                    rows.append((group, doc, start, passage))
+        rows.sort(key=itemgetter(0, 1, 2))
+        # Equal strings have the same gram, so the levels of one group are done with when the next begins.
+        for _, members in groupby(rows, key=itemgetter(0)):
+            spans += _spans([r[1:] for r in members], length)
         if spans:
             docs, starts, ends = np.array(spans, np.int64).T
             yield pack(docs % parts, docs=docs, starts=starts, ends=ends)
@@ -226,7 +236,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame
     part = F.coalesce(F.pmod("doc_id", F.lit(parts)), F.lit(0)).cast("int")
     texts = docs.withColumn("part", part).groupBy("part")
     passages = texts.cogroup(repeats.groupBy("part")).applyInArrow(
-        cut_out, "part int, doc long, start long, size long, passage binary"
+        cut_out, "part int, gram_group int, doc long, start long, size long, passage binary"
     )
     spans = passages.repartitionById(parts, "part").mapInArrow(scan, schema("docs", "starts", "ends"))
     return texts.cogroup(spans.groupBy("part")).applyInArrow(
