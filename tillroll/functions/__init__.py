@@ -4,6 +4,7 @@ from tillroll.functions.columns import (
     avg_if,
     count_true,
     exact_mean,
+    iso_monday,
     iso_week,
     iso_weekday,
     moments_stddev,
@@ -18,6 +19,7 @@ __all__ = [
     "avg_if",
     "count_true",
     "exact_mean",
+    "iso_monday",
     "iso_week",
     "iso_weekday",
     "moments_stddev",

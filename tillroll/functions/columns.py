@@ -31,6 +31,14 @@ def iso_week(date: str | Column) -> Column:
     return (F.extract(F.lit("YEAROFWEEK"), d) * 100 + F.weekofyear(d)).cast("int")
 
 
+def iso_monday(year_week: str | Column) -> Column:
+    """Monday of an ISO week given as ``yyyyww``."""
+    yw = _col(year_week)
+    # Monday of ISO week 1 is the Monday on or before 4 January.
+    jan4 = F.make_date((yw / 100).cast("int"), F.lit(1), F.lit(4))
+    return F.date_add(F.date_sub(jan4, F.weekday(jan4)), ((yw % 100).cast("int") - 1) * 7)
+
+
 def iso_weekday(date: str | Column) -> Column:
     """ISO weekday, 1 = Monday .. 7 = Sunday."""
     return (F.weekday(_col(date)) + 1).cast("int")

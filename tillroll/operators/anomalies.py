@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import moments_stddev
@@ -18,17 +18,30 @@ def sales_anomalies(
 
     A day's history is the up to ``window`` used rows (open, non-NULL sales)
     immediately before it. Mean and deviation come from exact sums over that
-    frame, so a flat history has a deviation of exactly 0 and is skipped.
+    frame, so a flat history has a deviation of exactly 0 and is skipped. The sums
+    are differences of running totals, which costs the same for any ``window``.
     """
     used = panel.filter((F.col("open") == 1) & F.col("sales").isNotNull()).select(
         "store", "date", "sales"
     )
-    hist = Window.partitionBy("store").orderBy("date").rowsBetween(-window, -1)
+    days = Window.partitionBy("store").orderBy("date")
+    so_far = days.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     y = F.col("sales").cast(EXACT)
-    n = F.count("sales").over(hist)
-    s1 = F.sum(y).over(hist)
-    s2 = F.sum(y * y).over(hist)
-    scored = used.select(
+    totals = used.select(
+        "*",
+        (F.row_number().over(days) - 1).cast("long").alias("_before"),
+        F.sum(y).over(so_far).alias("_s1"),
+        F.sum(y * y).over(so_far).alias("_s2"),
+    )
+    zero = F.lit(0).cast(EXACT)
+
+    def history(total: str) -> Column:
+        return F.lag(total, 1).over(days) - F.coalesce(F.lag(total, window + 1).over(days), zero)
+
+    totals = totals.select("*", history("_s1").alias("_h1"), history("_s2").alias("_h2"))
+    n = F.least("_before", F.lit(window).cast("long"))
+    s1, s2 = F.col("_h1").cast(EXACT), F.col("_h2").cast(EXACT)
+    scored = totals.select(
         "store",
         "date",
         "sales",

@@ -20,7 +20,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions import stable_avg
+from tillroll.functions import exact_mean, iso_monday, stable_avg
 from tillroll.operators.intervention import residual_lift, residuals
 
 EXACT = "decimal(38,0)"
@@ -42,11 +42,7 @@ def forecast_origin(sw: DataFrame, coverage: float = 0.5) -> DataFrame:
         F.col("stores") >= F.col("_busiest") * coverage
     )
     last = covered.agg(F.max("year_week").alias("yw"))
-    # Monday of ISO week 1 is the Monday on or before 4 January.
-    jan4 = F.make_date((F.col("yw") / 100).cast("int"), F.lit(1), F.lit(4))
-    week1 = F.date_sub(jan4, F.weekday(jan4))
-    monday = F.date_add(week1, ((F.col("yw") % 100).cast("int") - 1) * 7)
-    return last.select(monday.alias("origin_monday"))
+    return last.select(iso_monday("yw").alias("origin_monday"))
 
 
 def future_weeks(origin_monday: dt.date, horizon: int = 13) -> list[tuple[int, dt.date]]:
@@ -172,3 +168,34 @@ def store_sales_forecast(
         "promo_effect",
         (F.col("baseline_sales") + adj + F.col("promo_effect")).alias("forecast_sales"),
     )
+
+
+def forecast_backtest(sw: DataFrame, test: tuple[int, int] = (202320, 202330)) -> DataFrame:
+    """Forecasts of the weeks in ``test`` made from earlier weeks, beside actual sales and last year's.
+
+    Only the promotion flags of the tested weeks are used, as the plan. A store without a clean
+    week is forecast at its mean; a store without earlier sales has no row.
+    """
+    history = sw.filter((F.col("year_week") < test[0]) & F.col("weekly_sales").isNotNull())
+    known = history.groupBy("store").agg(exact_mean("weekly_sales").alias("mean_sales"))
+    actual = (
+        sw.filter(F.col("year_week").between(*test) & F.col("weekly_sales").isNotNull())
+        .select("store", "year_week", "weekly_sales", F.coalesce("promo_week", F.lit(0)).alias("promo_week"))
+        .join(known, "store")
+    )
+    plan = actual.select("store", "year_week", "promo_week")
+    made = store_sales_forecast(history, [], plan).select("store", "year_week", "forecast_sales")
+    year_ago = sw.select(
+        "store", (F.col("year_week") + 100).alias("year_week"), F.col("weekly_sales").alias("naive_sales")
+    )
+    return (
+        actual.join(made, ["store", "year_week"], "left")
+        .join(year_ago, ["store", "year_week"], "left")
+        .select(
+            "store",
+            "year_week",
+            "weekly_sales",
+            "naive_sales",
+            F.greatest(F.coalesce("forecast_sales", "mean_sales"), F.lit(0.0)).alias("forecast_sales"),
+        )
+    )

@@ -137,6 +137,7 @@ def holiday_calendar(holidays: DataFrame) -> DataFrame:
     )
     return cal.groupBy("district", "date").agg(
         F.max(F.when(F.col("kind") == "public", F.col("holiday_code"))).alias("public_code"),
+        F.max(F.when(F.col("kind") == "public", 1).otherwise(0)).alias("public_day"),
         F.max(F.when(F.col("kind") == "school", 1).otherwise(0)).alias("school_day"),
     )
 
@@ -144,6 +145,9 @@ def holiday_calendar(holidays: DataFrame) -> DataFrame:
 def holiday_flag_mismatch(days: DataFrame, holidays: DataFrame) -> DataFrame:
     """Feed store days whose holiday flags disagree with the district calendar.
 
+    The expected code is ``'0'`` only on days without a public holiday. A public holiday
+    whose code the calendar lacks has a NULL expected code, which no flag agrees with.
+
     The calendar has one row per district and day, bounded by districts times
     the calendar, so it is broadcast once its row count is checked.
     """
@@ -166,12 +170,12 @@ def holiday_flag_mismatch(days: DataFrame, holidays: DataFrame) -> DataFrame:
         "date",
         "district",
         "state_holiday",
-        F.coalesce(F.col("public_code"), F.lit("0")).alias("expected_code"),
+        F.when(F.col("public_day") == 1, F.col("public_code")).otherwise("0").alias("expected_code"),
         "school_holiday",
         F.coalesce(F.col("school_day"), F.lit(0)).cast("int").alias("expected_school"),
     )
     return joined.filter(
-        ~F.col("state_holiday").eqNullSafe(F.col("expected_code"))
+        ~F.coalesce(F.col("state_holiday") == F.col("expected_code"), F.lit(False))
         | ~F.col("school_holiday").eqNullSafe(F.col("expected_school"))
     )
 
@@ -295,13 +299,13 @@ sch AS (
   SELECT DISTINCT upper(trim(district)) AS d, holiday_date
   FROM region_holidays WHERE lower(trim(kind)) = 'school'),
 j AS (
-  SELECT t.*, coalesce(pub.code, '0') AS expected_code,
+  SELECT t.*, CASE WHEN pub.d IS NULL THEN '0' ELSE pub.code END AS expected_code,
          CASE WHEN sch.d IS NULL THEN 0 ELSE 1 END AS expected_school
   FROM t LEFT JOIN pub ON pub.d = t.district AND pub.holiday_date = t.date
          LEFT JOIN sch ON sch.d = t.district AND sch.holiday_date = t.date)
 SELECT store, date, district, state_holiday, expected_code, school_holiday, expected_school
 FROM j
-WHERE state_holiday IS DISTINCT FROM expected_code OR school_holiday IS DISTINCT FROM expected_school
+WHERE coalesce(state_holiday <> expected_code, true) OR school_holiday IS DISTINCT FROM expected_school
 """
 
 BATCH_RECONCILIATION_SQL = """

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions import iso_week
 from tillroll.operators import (
     anomalies,
     approx,
@@ -22,10 +23,11 @@ from tillroll.operators import (
     quality,
     robustness,
     segmentation,
+    store_events,
     weekly,
 )
 from tillroll.plans.storage import cut_lineage, dataset_dir
-from tillroll.sources import ingest, panel, publish, tables
+from tillroll.sources import history, ingest, panel, publish, tables
 from tillroll.streaming import store_week_upsert, validation_counts
 
 EARLY = (202101, 202110)
@@ -96,6 +98,12 @@ def unmatched_corrections(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def store_day_history(spark: SparkSession, base: str) -> DataFrame:
+    """Write every store day's figures with the time over which they held."""
+    spans = history.store_day_history(tables.store_days(spark, base), tables.corrections(spark, base))
+    return history.write_history(spark, spans, dataset_dir(spark, base, "store_day_history"))
+
+
 def publish_store_week(spark: SparkSession, base: str) -> DataFrame:
     """Write ``store_week`` and replace the catalog view of that name."""
     path = dataset_dir(spark, base, "store_week")
@@ -186,8 +194,12 @@ def rolling_volatility(spark: SparkSession, base: str) -> DataFrame:
     return weekly.rolling_volatility(chain_weekly(spark, base))
 
 
-def sales_preview(spark: SparkSession, base: str) -> DataFrame:
-    return robustness.sales_preview(current(spark, base))
+def sales_preview(spark: SparkSession, base: str, limit: int = 20) -> DataFrame:
+    """The first panel rows; only the versions of these few days are compared."""
+    days = tables.store_days(spark, base)
+    keys = robustness.preview(days.select(*panel.KEY).dropna().distinct(), panel.KEY, limit)
+    wanted = days.join(F.broadcast(keys), panel.KEY, "left_semi")
+    return robustness.sales_preview(panel.current_panel(wanted, tables.corrections(spark, base)), limit)
 
 
 def closure_impact(spark: SparkSession, base: str) -> DataFrame:
@@ -217,8 +229,14 @@ def store_weekly_sales(spark: SparkSession, base: str) -> DataFrame:
     return weekly.store_weekly_sales(current(spark, base))
 
 
-def store_week_preview(spark: SparkSession, base: str) -> DataFrame:
-    return robustness.store_week_preview(store_week_frame(spark, base))
+def store_week_preview(spark: SparkSession, base: str, limit: int = 10) -> DataFrame:
+    """The first store weeks; only the days of these few weeks are rolled up."""
+    days = tables.store_days(spark, base).withColumn("year_week", iso_week("date"))
+    week = ["store", "year_week"]
+    keys = robustness.preview(days.select(*week).dropna().distinct(), week, limit)
+    wanted = days.join(F.broadcast(keys), week, "left_semi").drop("year_week")
+    current_days = panel.current_panel(wanted, tables.corrections(spark, base))
+    return robustness.store_week_preview(weekly.store_week(current_days), limit)
 
 
 def store_period_means(spark: SparkSession, base: str) -> DataFrame:
@@ -350,6 +368,22 @@ def promo_diff_in_diff(spark: SparkSession, base: str) -> DataFrame:
     return intervention.promo_diff_in_diff(store_week_frame(spark, base))
 
 
+def competitor_entry_shift(spark: SparkSession, base: str) -> DataFrame:
+    return store_events.competitor_entry_shift(
+        store_week_table(spark, base), tables.store_master(spark, base)
+    )
+
+
+def promo2_lift(spark: SparkSession, base: str) -> DataFrame:
+    # Peers and participants are read from the same weeks.
+    weeks = store_events.promo2_weeks(current(spark, base), tables.store_master(spark, base))
+    return store_events.promo2_lift(cut_lineage(weeks))
+
+
+def promo_duration_lift(spark: SparkSession, base: str) -> DataFrame:
+    return store_events.promo_duration_lift(store_week_table(spark, base))
+
+
 # ---------------------------------------------------------------- anomalies, sketches, models
 
 
@@ -378,8 +412,8 @@ def _history(spark: SparkSession, base: str, horizon: int = 13) -> tuple[DataFra
     """Weekly history of the stores that still trade, and the weeks to forecast."""
     sw = store_week_table(spark, base)
     origin = forecast.forecast_origin(sw).first()["origin_monday"]
-    history = forecast.trading_history(sw, tables.store_master(spark, base), origin)
-    return history, forecast.future_weeks(origin, horizon)
+    trading = forecast.trading_history(sw, tables.store_master(spark, base), origin)
+    return trading, forecast.future_weeks(origin, horizon)
 
 
 def store_sales_forecast(spark: SparkSession, base: str) -> DataFrame:
@@ -389,8 +423,12 @@ def store_sales_forecast(spark: SparkSession, base: str) -> DataFrame:
 
 def scenario_forecast(spark: SparkSession, base: str) -> DataFrame:
     """Next 13 ISO weeks per store if it repeats last year's calendar of daily promotions."""
-    history, weeks = _history(spark, base)
-    return forecast.scenario_forecast(history, forecast.last_year_plan(history, weeks))
+    trading, weeks = _history(spark, base)
+    return forecast.scenario_forecast(trading, forecast.last_year_plan(trading, weeks))
+
+
+def forecast_backtest(spark: SparkSession, base: str) -> DataFrame:
+    return forecast.forecast_backtest(store_week_table(spark, base))
 
 
 # ---------------------------------------------------------------- streams
