@@ -6,6 +6,8 @@ import hashlib
 import random
 import re
 
+import pytest
+
 from tillroll.llm import decontaminate, licenses, repeated_lines, url_filter
 
 
@@ -51,7 +53,9 @@ def test_contamination_matches_a_search_for_every_window(spark):
     assert empty.count() == 0 and decontaminate.contamination(d.limit(0), b).count() == 0
 
 
-def test_repeated_lines_match_a_comparison_of_all_lines(spark):
+@pytest.mark.parametrize("broadcast_bytes", [0, repeated_lines.BROADCAST_BYTES])
+def test_repeated_lines_match_a_comparison_of_all_lines(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(repeated_lines, "BROADCAST_BYTES", broadcast_bytes)
     rnd = random.Random(6)
     vocabulary = [f"w{i}" for i in range(200)]
     pool = [" ".join(rnd.choices(vocabulary, k=n)) for n in (3, 4, 5, 6, 12, 30, 80)]
