@@ -75,7 +75,7 @@ def test_repeated_lines_match_a_comparison_of_all_lines(spark, monkeypatch, broa
         kept = []
         for line in (text or "").split("\n"):
             w = line.lower().split()
-            s = {tuple(w[j : j + 5]) for j in range(len(w) - 4)}
+            s = {tuple(w[j : j + 5]) for j in range(max(1, len(w) - 4))} if w else set()
             if not (s and any(100 * len(s & o) >= 80 * len(s | o) for o in seen)):
                 kept.append(line)
             if s:
@@ -88,6 +88,12 @@ def test_repeated_lines_match_a_comparison_of_all_lines(spark, monkeypatch, broa
     assert repeated_lines.remove_repeated_lines(frame.limit(0)).count() == 0
 
 
+def test_repeats_of_short_lines_are_removed(spark):
+    docs = [(1, "les.\n\n今天天气很好我们去公园散步\none two three"), (2, "Les.\r\n\n \t\none two"), (3, "\tles.\n\n今天天气很好我们去公园散步\nles. les.")]
+    got = repeated_lines.remove_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string"))
+    assert {r["doc_id"]: r["text"] for r in got.collect()} == {1: docs[0][1], 2: "\n \t\none two", 3: "\nles. les."}
+
+
 def test_license_texts_and_notices(spark):
     mit = licenses.LICENSE_TEXTS["MIT"]
     docs = [
