@@ -8,7 +8,7 @@ import re
 
 import pytest
 
-from tillroll.llm import decontaminate, licenses, repeated_lines, url_filter
+from tillroll.llm import decontaminate, licenses, queries, repeated_lines, url_filter, url_labels
 
 
 def _lower(text):
@@ -143,3 +143,17 @@ def test_url_classifier_on_held_out_addresses(spark):
     pages = spark.createDataFrame([(i, url(i % 2)) for i in range(200)], "page_id long, url string")
     got = url_filter.judge_urls(pages, labelled=labelled).collect()
     assert sum((r["verdict"] == "block") == bool(r["page_id"] % 2) for r in got) >= 195
+
+
+def test_url_verdicts_tell_kinds_of_sites_apart(spark, tmp_path):
+    # All hosts are made up for the test, and none is in the labelled table.
+    bad = ["casino-star", "lucky-bets", "adult-zone", "cheap-pills", "spam-farm", "ads-track", "porn-hub-free", "slots-vip"]
+    good = ["school-museum", "history-notes", "garden-club", "local-weather", "thonther", "ththing", "music-library", "bike-trail"]
+    assert not {*bad, *good} & {*url_labels.WANTED_SITES, *url_labels.UNWANTED_SITES}
+    urls = [f"https://{p}{h}.example.net/{x}" for h in bad + good for p in ("", "www.", "m.") for x in ("en/31", "de/8.html", "fr/5/")]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    pages.write.parquet(f"{tmp_path}/pages.parquet")
+    got = {r["page_id"]: r for r in queries.url_verdicts(spark, str(tmp_path)).collect()}
+    assert all(r["rule"] is None for r in got.values())
+    wrong = [urls[i] for i, r in got.items() if (r["verdict"] == "block") != (i < len(urls) // 2)]
+    assert len(wrong) <= len(urls) // 20, wrong

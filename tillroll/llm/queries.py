@@ -23,6 +23,7 @@ from tillroll.llm import (
     similar_documents,
     token_counts,
     url_filter,
+    url_labels,
 )
 
 
@@ -43,7 +44,8 @@ def license_scan(spark: SparkSession, base: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, base: str) -> DataFrame:
     """Which pages to keep, judged by their web address."""
-    return url_filter.judge_urls(_table(spark, base, "pages"))
+    labelled = spark.createDataFrame(url_labels.labelled_urls(), "url string, block boolean")
+    return url_filter.judge_urls(_table(spark, base, "pages"), labelled=labelled)
 
 
 def documents_without_repeated_lines(spark: SparkSession, base: str) -> DataFrame:
