@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import textwrap
 
 import pytest
 
@@ -117,6 +118,33 @@ def test_license_texts_and_notices(spark):
     }
 
 
+def test_whole_license_files_are_recognised(spark):
+    known = licenses.known_licenses()
+    longest = {name: max((t for n, t in known if n == name), key=len) for name, _ in known}
+    mine = "Copyright (c) 2021 Some One"
+    # Other line lengths put other words at the start of a line.
+    wrapped = lambda text, width: "\n\n".join(
+        p if "(C)" in p or "[yyyy]" in p else textwrap.fill(p, width, break_on_hyphens=False, break_long_words=False) for p in text.split("\n\n")
+    )
+    mit, bsd = licenses.LICENSE_TEXTS["MIT"], licenses.LICENSE_TEXTS["BSD-3-Clause"]
+    docs = [
+        ("MIT", f"MIT License\n\n{mine}\n\n{mit}"),
+        ("MIT", f"The MIT License (MIT)\n{mine}\n{mit}"),
+        ("BSD-3-Clause", f"{mine}\nAll rights reserved.\n\n{bsd}"),
+        ("BSD-3-Clause", f"BSD 3-Clause License\n\n{mine}\n\n{bsd.replace('1. ', '* ').replace('2. ', '* ').replace('3. ', '* ')}"),
+        ("All-Rights-Reserved", "All rights reserved."),
+        (None, "All rights reserved for members."),
+    ]
+    full = ["Apache-2.0", "MPL-2.0", "GPL-2.0", "GPL-3.0", "LGPL-3.0", "CC0-1.0", "CC-BY-SA-4.0"]
+    docs += [(name, wrapped(longest[name], width)) for name in full for width in (50, 61, 72, 83, 94)]
+    docs += [("MIT", wrapped(mit, width)) for width in range(40, 100, 7)]
+    docs.append(("Apache-2.0", longest["Apache-2.0"].split("END OF TERMS")[0]))
+    frame = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(docs)], "doc_id long, text string")
+    found = licenses.license_matches(frame, spark.createDataFrame(known, "license string, text string"))
+    got = {r["doc_id"]: r["license"] for r in found.collect()}
+    assert [(i, got[i]) for i in range(len(docs))] == [(i, name) for i, (name, _) in enumerate(docs)]
+
+
 def test_url_rules_and_classifier(spark):
     urls = {
         "http://A.Example.ORG/es/1?x": ("a.example.org", "/es/1", "example.org/es/", "block"),

@@ -8,6 +8,9 @@ whole line of it.
 
 from __future__ import annotations
 
+import re
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +29,14 @@ SPELLINGS = [
     ("https://", "http://"),
 ]
 
-# Full texts of short public licences, without their copyright lines.
+# Words that follow "copyright" or "(c)" in running text. A line break can put them at the start of a line,
+# which is no copyright line then.
+RUNNING_TEXT = (
+    "also|and|are|disclaimer|doctrines|holders?|if|including|interest|laws?|license|like|lines?|more|notices?|on|or"
+    "|owners?|ownership|patent|permission|resulting|statement|the software|then|those|treaty|under|you"
+)
+
+# Full texts of short public licences, without their copyright lines. Longer ones are in the folder license_texts.
 LICENSE_TEXTS = {
     "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this
 software and associated documentation files (the "Software"), to deal in the Software without
@@ -65,6 +75,24 @@ DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF
 IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT
 OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.""",
 }
+LICENSE_TEXTS["BSD-3-Clause"] = LICENSE_TEXTS["BSD-2-Clause"].replace(
+    "\nTHIS SOFTWARE IS",
+    """
+3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse
+or promote products derived from this software without specific prior written permission.
+THIS SOFTWARE IS""",
+)
+
+# Title lines that usually precede the short texts; the longer texts have their own.
+TITLES = {
+    "MIT": ["MIT License", "The MIT License", "The MIT License (MIT)"],
+    "ISC": ["ISC License", "The ISC License", "ISC License (ISC)"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "The BSD 2-Clause License", 'BSD 2-Clause "Simplified" License'],
+    "BSD-3-Clause": ["BSD 3-Clause License", "The BSD 3-Clause License", 'BSD 3-Clause "New" or "Revised" License'],
+}
+ALL_RIGHTS_RESERVED = "All rights reserved."
+# Instructions for authors follow this line; many copies of a licence leave them out.
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
 
 # Names under which licences are cited in notices.
 LICENSE_NAMES = {
@@ -92,9 +120,23 @@ NOTICES = [
 ]
 
 
+def _full_texts() -> set[tuple[str, str]]:
+    """Every full text in its usual forms: with and without title, reservation of rights, clause numbers and appendix."""
+    rows = set()
+    for spdx, text in LICENSE_TEXTS.items():
+        for body in (text, re.sub(r"(?m)^\d\. ", "", text)):
+            for title in ("", *TITLES[spdx]):
+                rows |= {(spdx, f"{title}\n{reserved}\n{body}") for reserved in ("", ALL_RIGHTS_RESERVED)}
+    for file in resources.files(__package__).joinpath("license_texts").iterdir():
+        text = file.read_text("utf-8")
+        terms, end, _ = text.partition(END_OF_TERMS)
+        rows |= {(file.name.removesuffix(".txt"), t) for t in (text, terms, terms + end)}
+    return rows
+
+
 def known_licenses() -> list[tuple[str, str]]:
-    """``(license, text)``: the full texts, and every notice that cites a licence by one of its names."""
-    rows = set(LICENSE_TEXTS.items())
+    """``(license, text)``: the full texts, every notice that cites a licence by one of its names, and "All rights reserved"."""
+    rows = _full_texts() | {("All-Rights-Reserved", ALL_RIGHTS_RESERVED)}
     for spdx, names in LICENSE_NAMES.items():
         for notice in NOTICES:
             for verb in ("licensed", "released", "distributed"):
@@ -105,7 +147,8 @@ def known_licenses() -> list[tuple[str, str]]:
 
 def canonical(text: Column) -> Column:
     """The canonical form, with line ends kept."""
-    text = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\n]*(copyright\b|\(c\)|©)[^\n]*$", "")
+    owner = rf"(?![^\p{{L}}\p{{N}}\n]*({RUNNING_TEXT})\b)"
+    text = F.regexp_replace(F.lower(text), rf"(?m)^[^\p{{L}}\n]*(copyright\b|\(c\)|©){owner}[^\n]*$", "")
     for found, used in SPELLINGS:
         text = F.replace(text, F.lit(found), F.lit(used))
     return F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", " ")
