@@ -33,6 +33,22 @@ def test_languages_of_held_out_texts(spark):
     assert {r["lang_pred"] for r in language.identify(docs, nothing).collect()} == {"und"}
 
 
+def test_rare_languages_are_learned_from_a_bounded_sample(spark):
+    rnd = random.Random(9)
+    rows = [(_text(rnd, lang, 30), lang) for lang, n in (("xa", 2000), ("xb", 2000), ("xc", 12)) for _ in range(n)]
+    model = language.train(spark.createDataFrame(rows, "text string, lang string"), max_docs=60)
+    langs = sorted(SYLLABLES)
+    docs = spark.createDataFrame([(i, _text(rnd, langs[i % 3], 8)) for i in range(300)], "doc_id long, text string")
+    got = {r["doc_id"]: r["lang_pred"] for r in language.identify(docs, model).collect()}
+    assert sum(got[i] == langs[i % 3] for i in range(300)) >= 295
+
+
+def test_unseen_words_favour_no_language():
+    totals = {("xa", 0): 100, ("xb", 0): 10_000, ("xc", 0): 5}
+    known, small, large = language.Model(["xa", "xc", "xb"], totals, [("xa", 0, "ka", 3)]).word("ka")
+    assert known > small == large
+
+
 def test_neighbours_against_all_vectors(spark, monkeypatch):
     monkeypatch.setattr(nearest, "BLOCK_VECTORS", 700)
     monkeypatch.setattr(nearest, "BLOCK_QUERIES", 20)

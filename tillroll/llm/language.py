@@ -20,9 +20,9 @@ from tillroll.llm.wordhash import text_blocks
 from tillroll.plans.storage import cut_lineage
 
 UNKNOWN = "und"
-# Labelled documents to learn from; of more, a share is chosen by a hash of the text.
+# Labelled documents to learn from; of more, a share of each language is chosen by a hash of the text.
 MAX_TRAINING_DOCS = 20_000
-# Words and n-grams of the model, those with the highest counts.
+# Words and n-grams of the model, those with the highest share of their language.
 MAX_WORDS = 50_000
 MAX_GRAMS = 50_000
 GRAM_SIZES = (5, 4, 3, 2, 1)
@@ -64,7 +64,7 @@ def _counts(labelled: DataFrame) -> DataFrame:
 
 
 class Model:
-    """Log frequencies of words and n-grams in each language."""
+    """Log frequencies of words and n-grams in each language; what a language lacks has the same one in all."""
 
     def __init__(self, languages: list[str], totals: dict, counts: list[tuple[str, int, str, int]]):
         self.languages = languages
@@ -73,7 +73,9 @@ class Model:
         for lang, kind, item, n in counts:
             found.setdefault((kind, item), np.zeros(len(languages)))[at[lang]] = n
         kinds = {k: np.array([totals.get((lang, k), 0) for lang in languages]) for k in (0, *GRAM_SIZES)}
-        self.scores = {key: np.log((n + 0.1) / (kinds[key[0]] + 1.0)) for key, n in found.items()}
+        self.scores = {
+            key: np.log(n / np.maximum(kinds[key[0]], 1) + 0.1 / (kinds[key[0]].max() + 1.0)) for key, n in found.items()
+        }
 
     def word(self, word: str) -> np.ndarray:
         """Score of one word in each language; zeros if nothing of it is known."""
@@ -86,20 +88,35 @@ class Model:
         return np.zeros(len(self.languages))
 
 
+def _bounded(labelled: DataFrame, max_docs: int) -> DataFrame:
+    """About ``max_docs`` rows, as many of each language; one with fewer keeps them all and leaves its room to the others."""
+    counts = [(r["lang"], r["count"]) for r in labelled.groupBy("lang").count().collect()]
+    if sum(n for _, n in counts) <= max_docs:
+        return labelled
+    room, shares = max_docs, []
+    for i, (lang, n) in enumerate(sorted(counts, key=lambda c: c[1])):
+        taken = min(n, room / (len(counts) - i))
+        room -= taken
+        shares.append((lang, taken / n))
+    shares = labelled.sparkSession.createDataFrame(shares, "lang string, share double")
+    chosen = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.col("share") * 1_000_000
+    return labelled.join(F.broadcast(shares), "lang").where(chosen)
+
+
 def train(labelled: DataFrame, max_docs: int = MAX_TRAINING_DOCS) -> Model:
     """Learn from ``labelled(text, lang)``; rows without text or language do not count.
 
-    Of more than ``max_docs`` rows, about that many are used, chosen by a hash of their text.
+    Of more than ``max_docs`` rows, about that many are used, with an equal part for each language.
     """
-    labelled = labelled.where("text is not null and lang is not null")
-    total = labelled.count()
-    if total > max_docs:
-        labelled = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < 1_000_000 * max_docs // total)
-    counts = cut_lineage(_counts(labelled))
-    totals = {(r["lang"], r["kind"]): r["n"] for r in counts.groupBy("lang", "kind").agg(F.sum("n").alias("n")).collect()}
+    labelled = labelled.select("text", "lang").where("text is not null and lang is not null")
+    counts = cut_lineage(_counts(_bounded(labelled, max_docs)))
+    sums = counts.groupBy("lang", "kind").agg(F.sum("n").alias("total"))
+    totals = {(r["lang"], r["kind"]): r["total"] for r in sums.collect()}
+    counts = counts.join(F.broadcast(sums), ["lang", "kind"])
     kept = []
     for kinds, most in (("kind = 0", MAX_WORDS), ("kind > 0", MAX_GRAMS)):
-        kept += [tuple(r) for r in counts.where(kinds).orderBy(F.desc("n"), "kind", "item", "lang").limit(most).collect()]
+        common = counts.where(kinds).orderBy(F.desc(F.col("n") / F.col("total")), "kind", "item", "lang").limit(most)
+        kept += [tuple(r) for r in common.select("lang", "kind", "item", "n").collect()]
     return Model(sorted({lang for lang, _ in totals}), totals, kept)
 
 
