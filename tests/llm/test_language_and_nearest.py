@@ -31,6 +31,8 @@ def test_languages_of_held_out_texts(spark):
     assert not kept & {900, 901, 902} and len(kept) >= 295
     nothing = language.train(spark.createDataFrame([], "text string, lang string"))
     assert {r["lang_pred"] for r in language.identify(docs, nothing).collect()} == {"und"}
+    kept = {r["doc_id"] for r in language.remove_unidentified(docs, nothing).collect()}
+    assert kept == {*range(300), 903}
 
 
 def test_rare_languages_are_learned_from_a_bounded_sample(spark):

@@ -172,6 +172,11 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
 
 
 def remove_unidentified(docs: DataFrame, model: Model, min_score: float = 0.5) -> DataFrame:
-    """``docs`` without texts that have no letters or no language more likely than ``min_score``."""
+    """``docs`` without texts that have no letters or no language more likely than ``min_score``.
+
+    If nothing was learned, only texts without letters go.
+    """
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     rejected = identify(docs, model).where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < min_score))
     return without_documents(docs, rejected.selectExpr("doc_id as id", "digest"))
