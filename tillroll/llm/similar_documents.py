@@ -299,7 +299,8 @@ def document_components(
 
     Two documents are linked when their sets of ``words``-word shingles have a
     Jaccard similarity of at least ``percent`` %. ``component_id`` is the smallest
-    ``doc_id`` that links lead to. Words are parted by ASCII white space and A-Z
+    ``doc_id`` that links lead to. Links themselves are neither returned nor counted: pairs that other
+    links already connect are not compared. Words are parted by ASCII white space and A-Z
     are lower-cased. A text of fewer words is one shingle. A NULL text, or one without
     words, has no shingles and no links. Rows that repeat are returned as often as they
     occur; a NULL ``doc_id`` never names a component with other members. Other columns are ignored.
