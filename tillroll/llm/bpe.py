@@ -22,6 +22,14 @@ def read_ranks(lines: Iterable[bytes]) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in pairs}
 
 
+def byte_characters() -> list[str]:
+    """The character that stands for each byte: itself if printable, else the next one from 256 on."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = (b for b in range(256) if b not in printable)
+    moved = {b: 256 + i for i, b in enumerate(others)}
+    return [chr(moved.get(b, b)) for b in range(256)]
+
+
 class Pairs:
     """Which pairs of symbols merge: rank and merged symbol, looked up for whole arrays."""
 

@@ -18,6 +18,7 @@ from tillroll.llm import (
     language,
     licenses,
     nearest,
+    packing,
     repeated_lines,
     repeated_passages,
     similar_documents,
@@ -104,3 +105,9 @@ def documents_without_repeated_passages(spark: SparkSession, base: str) -> DataF
     """How much of each document repeats earlier passages, and a digest of the rest."""
     found = repeated_passages.remove_repeated_passages(_table(spark, base, "documents"))
     return found.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
+def packed_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Where each document lies in training sequences of 4096 tokens, with a checksum of its token ids."""
+    packed = packing.pack_texts(_table(spark, base, "documents"), tokenizer_file("word_bpe_49k.json"))
+    return packed.withColumn("ids_crc32", F.crc32("ids")).drop("ids")

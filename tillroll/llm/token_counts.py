@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.bpe import NO_PAIR, SPLIT, Pairs
+from tillroll.llm.bpe import NO_PAIR, SPLIT, Pairs, byte_characters
 from tillroll.llm.wordhash import text_blocks
 
 REMEMBERED = 500_000
@@ -25,21 +25,13 @@ REMEMBERED = 500_000
 SYMBOLS = 1 << 20
 
 
-def _byte_characters() -> list[str]:
-    """The character that stands for each byte: itself if printable, else the next one from 256 on."""
-    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
-    others = (b for b in range(256) if b not in printable)
-    moved = {b: 256 + i for i, b in enumerate(others)}
-    return [chr(moved.get(b, b)) for b in range(256)]
-
-
 class Counter:
     """Numbers of tokens by the merges of a tokenizer file."""
 
     def __init__(self, tokenizer: dict):
         vocabulary = tokenizer["model"]["vocab"]
         merges = [m if isinstance(m, list) else m.split(" ") for m in tokenizer["model"]["merges"]]
-        self.first = np.array([vocabulary[c] for c in _byte_characters()], np.int64)
+        self.first = np.array([vocabulary[c] for c in byte_characters()], np.int64)
         self.pairs = Pairs(
             {(vocabulary[a], vocabulary[b]): (rank, vocabulary[a + b]) for rank, (a, b) in enumerate(merges)}
         )
