@@ -23,7 +23,7 @@ from tillroll.llm.wordhash import text_blocks
 
 LENGTH = 4096
 END_ID = 1
-OPEN_SEQUENCES = 256
+OPEN_SEQUENCES = 1024
 # Words whose ids a Python worker keeps at hand.
 REMEMBERED = 500_000
 # Rows of one output batch.
