@@ -23,6 +23,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,76 +41,62 @@ def _set_id(items: np.ndarray) -> int:
     return int.from_bytes(hashlib.blake2b(items.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
-def document_sets(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
-    """``(doc_id, n_shingles, set_id)``: equal shingle sets have equal ids; NULL for no words.
+_SENT = "part int, ids binary, sizes binary, counts binary, items binary, more binary, doc_id long, n long, set_id long"
+_NAMES = [c.split()[0] for c in _SENT.split(",")]
 
-    The id is a 64-bit digest. Two of a billion different sets share one with a chance of 3 %.
-    """
-
-    def describe(batches):
-        for batch, texts in text_blocks(batches):
-            hashes, bounds = block_words(texts)
-            sets = [shingles(hashes[a:b], words) for a, b in zip(bounds, bounds[1:])]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("doc_id"),
-                    pa.array([len(s) for s in sets], pa.int64()),
-                    pa.array([_set_id(s) if len(s) else None for s in sets], pa.int64()),
-                ],
-                ["doc_id", "n_shingles", "set_id"],
-            )
-
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        describe, "doc_id long, n_shingles long, set_id long"
-    )
 
-
-_PACKED = "part int, ids binary, sizes binary, counts binary, items binary, holders binary"
-
-
-def _pack(part, ids, sizes, items, holders) -> pa.RecordBatch:
+def _pack(part, ids, sizes, items, more) -> pa.RecordBatch:
     """One row for each part: its sets, and their shingles one after the other."""
     order = np.lexsort((ids, part))
-    part, ids, sizes, items, holders = (x[order] for x in (part, ids, sizes, items, holders))
+    part, ids, sizes, items, more = (x[order] for x in (part, ids, sizes, items, more))
     edges = np.flatnonzero(np.diff(part)) + 1
     rows = []
     for a, b in zip([0, *edges], [*edges, len(part)]):
         first = np.flatnonzero(np.diff(ids[a:b], prepend=ids[a] ^ 1))
         counts = np.diff(first, append=b - a).astype(np.uint32)
-        packed = (ids[a:b][first], sizes[a:b][first], counts, items[a:b], holders[a:b])
+        packed = (ids[a:b][first], sizes[a:b][first], counts, items[a:b], more[a:b])
         rows.append((int(part[a]), *(x.tobytes() for x in packed)))
     types = [pa.int32()] + [pa.binary()] * 5
-    return pa.RecordBatch.from_arrays(
-        [pa.array(c, t) for c, t in zip(zip(*rows), types)],
-        ["part", "ids", "sizes", "counts", "items", "holders"],
-    )
+    none = [pa.nulls(len(rows), pa.int64())] * 3
+    return pa.RecordBatch.from_arrays([*(pa.array(c, t) for c, t in zip(zip(*rows), types)), *none], _NAMES)
+
+
+def _described(part: np.ndarray, *columns: pa.Array) -> pa.RecordBatch:
+    """Rows that describe documents; they travel beside the packed ones."""
+    none = [pa.nulls(len(part), pa.binary())] * 5
+    return pa.RecordBatch.from_arrays([pa.array(part, pa.int32()), *none, *columns], _NAMES)
 
 
-def _unpack(batches) -> tuple[np.ndarray, ...]:
-    """Set id, set size, shingle and number of holders of every packed shingle of a partition."""
-    found = [(np.zeros(0, np.int64), np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.uint32))]
+def _unpack(rows: list[tuple], items: type, more: type) -> list[np.ndarray]:
+    """Part, set id, set size, shingle and what goes with it, of every packed shingle of a partition."""
+    found = [[np.zeros(0, t)] for t in (np.int64, np.int64, np.uint32, items, more)]
+    for part, ids, sizes, counts, *values in rows:
+        counts = np.frombuffer(counts, np.uint32)
+        found[0].append(np.full(counts.sum(), part))
+        found[1].append(np.repeat(np.frombuffer(ids, np.int64), counts))
+        found[2].append(np.repeat(np.frombuffer(sizes, np.uint32), counts))
+        found[3].append(np.frombuffer(values[0], items))
+        found[4].append(np.frombuffer(values[1], more))
+    return [np.concatenate(x) for x in found]
+
+
+def _parted(batches, packed: list[tuple]):
+    """The rows on documents as they come; the packed ones are added to the list."""
     for batch in batches:
-        columns = [batch.column(c).to_pylist() for c in ("ids", "sizes", "counts", "items", "holders")]
-        for ids, sizes, counts, items, holders in zip(*columns):
-            counts = np.frombuffer(counts, np.uint32)
-            found.append(
-                (
-                    np.repeat(np.frombuffer(ids, np.int64), counts),
-                    np.repeat(np.frombuffer(sizes, np.uint32), counts),
-                    np.frombuffer(items, np.int64),
-                    np.frombuffer(holders, np.uint32),
-                )
-            )
-    return tuple(np.concatenate(x) for x in zip(*found))
-
-
-def shared_shingles(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Sets that may have a partner: ``(set_id, n, items)``.
-
-    ``items`` lists the shingles that occur in other sets too, as structs of the
-    number of such sets and the shingle, rarest first. Shingles travel packed,
-    first to the part of the hash space where their sets are counted, then
-    back to their set. A task sends equal sets once.
+        is_packed = pc.is_valid(batch.column("ids"))
+        packed += zip(*(c.to_pylist() for c in batch.filter(is_packed).columns[:6]))
+        yield batch.filter(pc.invert(is_packed))
+
+
+def shingle_sets(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = MIN_PERCENT) -> DataFrame:
+    """``(doc_id, n, set_id, items)``: all documents, and the shingle sets that may have a partner.
+
+    Rows with NULL ``items`` describe one document each: the number of its shingles and the id of their set, a 64-bit digest (NULL for no
+    words). Two of a billion different sets share one with a chance of 3 %. The other rows are sets. Their ``items`` are the shingles that occur in other
+    sets too, as structs of the number of such sets and the shingle, rarest first.
+
+    Each text is read once. Its shingles travel packed, first to the part of the hash space where their sets are counted, then
+    back to their set. The part stands for the topmost bits of a shingle's hash, so only 40 bits are sent. A task sends equal sets once.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     configured = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -117,29 +104,37 @@ def shared_shingles(docs: DataFrame, words: int, percent: int) -> DataFrame:
 
     def send(batches):
         sent = set()
-        for _, texts in text_blocks(batches):
+        for batch, texts in text_blocks(batches):
             hashes, bounds = block_words(texts)
-            ids, sets = [], []
-            for a, b in zip(bounds, bounds[1:]):
-                items = shingles(hashes[a:b], words)
-                if len(items) > 1 and (key := _set_id(items)) not in sent:
+            sets = [shingles(hashes[a:b], words) for a, b in zip(bounds, bounds[1:])]
+            ids = [_set_id(s) if len(s) else None for s in sets]
+            counts = pa.array([len(s) for s in sets], pa.int64())
+            # Any part will do for these rows; the first is chosen at random, so that no part gets more.
+            part = (np.arange(len(sets)) + (hash(ids[0]) if ids else 0)) % parts
+            yield _described(part, batch.column("doc_id"), counts, pa.array(ids, pa.int64()))
+            new = []
+            for key, items in zip(ids, sets):
+                if len(items) > 1 and key not in sent:
                     sent.add(key)
-                    ids.append(key)
-                    sets.append(items)
-            if sets:
+                    new.append((key, items))
+            if new:
+                ids, sets = zip(*new)
                 sizes = np.array([len(s) for s in sets], np.uint32)
                 items = np.concatenate(sets)
-                part = (items >> np.uint64(33)) % np.uint64(parts)
-                none = np.zeros(len(items), "V0")
-                yield _pack(part, np.repeat(np.array(ids), sizes), np.repeat(sizes, sizes), items, none)
+                part = ((items >> np.uint64(40)) % np.uint64(parts)).astype(np.int64)
+                low, more = items.astype(np.uint32), (items >> np.uint64(32)).astype(np.uint8)
+                yield _pack(part, np.repeat(np.array(ids), sizes), np.repeat(sizes, sizes), low, more)
 
     def count(batches):
-        ids, sizes, items, _ = _unpack(batches)
+        packed: list[tuple] = []
+        yield from _parted(batches, packed)
+        part, ids, sizes, items, more = _unpack(packed, np.uint32, np.uint8)
         if not len(ids):
             return
+        items = (part << 40) | (more.astype(np.int64) << 32) | items
         order = np.lexsort((ids, items))
         ids, sizes, items = ids[order], sizes[order], items[order]
-        new_item = np.diff(items, prepend=items[0] ^ 1) != 0
+        new_item = np.diff(items, prepend=-1) != 0
         kept = new_item | (np.diff(ids, prepend=0) != 0)
         ids, sizes, items, new_item = ids[kept], sizes[kept], items[kept], new_item[kept]
         group = np.cumsum(new_item) - 1
@@ -148,33 +143,32 @@ def shared_shingles(docs: DataFrame, words: int, percent: int) -> DataFrame:
         if shared.any():
             yield _pack(*(x[shared] for x in (ids % parts, ids, sizes, items, holders)))
 
+    names = ["doc_id", "n", "set_id", "items"]
+    pair = pa.struct([("holders", pa.int64()), ("item", pa.int64())])
+
     def gather(batches):
-        ids, sizes, items, holders = _unpack(batches)
+        packed: list[tuple] = []
+        for batch in _parted(batches, packed):
+            columns = [batch.column(c) for c in names[:3]]
+            yield pa.RecordBatch.from_arrays([*columns, pa.nulls(len(batch), pa.list_(pair))], names)
+        _, ids, sizes, items, holders = _unpack(packed, np.int64, np.uint32)
         order = np.lexsort((items, holders, ids))
         ids, sizes, items, holders = ids[order], sizes[order], items[order], holders[order]
         _, first, counts = np.unique(ids, return_index=True, return_counts=True)
         many = counts * 100 >= sizes[first].astype(np.int64) * percent
         kept = np.repeat(many, counts)
-        pairs = pa.StructArray.from_arrays(
-            [pa.array(holders[kept].astype(np.int64)), pa.array(items[kept])], ["holders", "item"]
-        )
+        pairs = pa.StructArray.from_arrays([pa.array(holders[kept].astype(np.int64)), pa.array(items[kept])], fields=list(pair))
         offsets = pa.array(np.append(0, np.cumsum(counts[many])), pa.int32())
-        yield pa.RecordBatch.from_arrays(
-            [
-                pa.array(ids[first][many]),
-                pa.array(sizes[first][many].astype(np.int64)),
-                pa.ListArray.from_arrays(offsets, pairs),
-            ],
-            ["set_id", "n", "items"],
-        )
+        found = [pa.array(sizes[first][many].astype(np.int64)), pa.array(ids[first][many]), pa.ListArray.from_arrays(offsets, pairs)]
+        yield pa.RecordBatch.from_arrays([pa.nulls(int(many.sum()), pa.int64()), *found], names)
 
     return (
-        docs.select("text")
-        .mapInArrow(send, _PACKED)
+        docs.select(F.col("doc_id").cast("long"), "text")
+        .mapInArrow(send, _SENT)
         .repartitionById(parts, "part")
-        .mapInArrow(count, _PACKED)
+        .mapInArrow(count, _SENT)
         .repartitionById(parts, "part")
-        .mapInArrow(gather, "set_id long, n long, items array<struct<holders: long, item: long>>")
+        .mapInArrow(gather, "doc_id long, n long, set_id long, items array<struct<holders: long, item: long>>")
     )
 
 
@@ -257,7 +251,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def set_links(sets: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
-    """``(node, label)`` for the sets of ``shared_shingles`` that are linked with another one."""
+    """``(node, label)`` for the sets of ``shingle_sets`` that are linked with another one."""
     pair = lambda x, y: (F.least(x, y).alias("a"), F.greatest(x, y).alias("b"))
     member = F.struct("typical", "set_id", "n", "left").alias("member")
     keys = _keys(sets, percent).select("key", member)
@@ -305,8 +299,9 @@ def document_components(
     words, has no shingles and no links. Rows that repeat are returned as often as they
     occur; a NULL ``doc_id`` never names a component with other members. Other columns are ignored.
     """
-    described = cut_lineage(document_sets(docs, words))
-    labels = set_links(cut_lineage(shared_shingles(docs, words, percent)), percent)
+    found = cut_lineage(shingle_sets(docs, words, percent))
+    described = found.where("items is null").select("doc_id", F.col("n").alias("n_shingles"), "set_id")
+    labels = set_links(found.where("items is not null").drop("doc_id"), percent)
     classes = (
         described.where("set_id is not null")
         .groupBy("set_id")
