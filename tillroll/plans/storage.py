@@ -16,6 +16,7 @@ import hashlib
 LAYOUT_VERSION = "v3"
 # Delivered files that one micro-batch of a stream takes in.
 BYTES_PER_TRIGGER = 64 << 30
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,7 +71,15 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and drop its lineage.
 
     Used before a DataFrame that was derived from a table overwrites part of
-    that same table.
+    that same table, and between the steps of long jobs. Once the checkpoint is
+    written, nothing reads the shuffle files behind it, so Spark is told to delete
+    them. A long job then needs disk for one step at a time.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    shared_dir(spark)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        return df.select("*").checkpoint(eager=True)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
