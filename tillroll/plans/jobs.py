@@ -19,6 +19,7 @@ from tillroll.operators import (
     clusters,
     forecast,
     intervention,
+    joint_effects as joint,
     kpis,
     quality,
     robustness,
@@ -395,6 +396,11 @@ def level_shifts(spark: SparkSession, base: str) -> DataFrame:
     return anomalies.level_shifts(store_week_frame(spark, base))
 
 
+def joint_effects(spark: SparkSession, base: str) -> DataFrame:
+    """Effects of promotions and holidays on open-day sales, net of each other, of the store and of the day."""
+    return joint.joint_effects(cut_lineage(joint.fit_input(current(spark, base))))
+
+
 def approx_active_stores(spark: SparkSession, base: str) -> DataFrame:
     return approx.approx_active_stores(current(spark, base))
 
