@@ -59,13 +59,29 @@ def test_upsert_handles_revisions_late_rows_and_restarts(spark, scratch):
 def test_upsert_replay_of_a_batch_changes_nothing(spark, scratch):
     target = f"{scratch}/out"
     batch = spark.createDataFrame(deliveries()[0] + deliveries()[2], STORE_DAYS_SCHEMA)
-    store_week_upsert.store_batch(batch, 0, target)
+    store_week_upsert.upsert_batch(batch, 0, target)
     once = sorted(tuple(r) for r in store_week_upsert.read_result(spark, target).collect())
-    store_week_upsert.store_batch(batch, 0, target)
+    store_week_upsert.upsert_batch(batch, 0, target)
     twice = sorted(tuple(r) for r in store_week_upsert.read_result(spark, target).collect())
     assert once == twice
 
 
+def test_upsert_rewrites_only_the_weeks_it_touches(spark, scratch):
+    target = f"{scratch}/out"
+    files = lambda week: sorted(f for f in os.listdir(f"{target}/weeks/year_week={week}") if f.endswith(".parquet"))
+    table = lambda: {(r["store"], r["year_week"]): (r["weekly_sales"], r["days"]) for r in spark.read.parquet(f"{target}/weeks").collect()}
+    first, second, third = (spark.createDataFrame(d, STORE_DAYS_SCHEMA) for d in deliveries())
+    store_week_upsert.upsert_batch(first, 0, target)
+    store_week_upsert.upsert_batch(second, 1, target)
+    untouched, rewritten = files(202102), files(202101)
+    store_week_upsert.upsert_batch(third, 2, target)
+    assert files(202102) == untouched and files(202101) != rewritten
+    assert table() == EXPECTED_WEEKS
+    store_week_upsert.upsert_batch(second, 1, target)
+    store_week_upsert.upsert_batch(first.limit(0), 3, target)
+    assert table() == EXPECTED_WEEKS
+
+
 def test_validation_counts_per_delivery(spark, scratch):
     landing, target, ckpt = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt"
     for i, rows in enumerate(deliveries(), start=1):

@@ -2,13 +2,13 @@
 
 Each micro-batch reduces its rows to the best version of every (store, date):
 latest ``loaded_at``, then largest ``batch_id``, ``sales``, ``customers`` (NULL
-lowest). It writes them to a folder of its own, named by the micro-batch id, so
-no earlier rows are ever rewritten. A replay after a restart replaces only the
-folder of the replayed micro-batch: no row is lost or counted twice, wherever
-a run stops.
+lowest). It writes them to a folder of its own, named by the micro-batch id and
+parted by week. Then it works out the weeks it touched, from the best versions over all
+micro-batches, and puts them in place of the same weeks in the result table. Other
+weeks are neither read nor written, and late and revised rows count wherever they fall.
 
-Weeks are derived from the best version over all micro-batches, so late and
-revised rows count wherever they fall. Corrections are not applied here.
+A replay after a restart writes the same folder and the same weeks again: no row is
+lost or counted twice, wherever a run stops. Corrections are not applied here.
 """
 
 from __future__ import annotations
@@ -23,7 +23,10 @@ from tillroll.plans.storage import BYTES_PER_TRIGGER
 from tillroll.sources.tables import STORE_DAYS_SCHEMA
 
 DAY_COLUMNS = ["store", "date", "sales", "customers", "batch_id", "loaded_at"]
-DAY_SCHEMA = T.StructType([f for f in STORE_DAYS_SCHEMA.fields if f.name in DAY_COLUMNS])
+STORED_SCHEMA = T.StructType([f for f in STORE_DAYS_SCHEMA.fields if f.name in DAY_COLUMNS]).add("year_week", T.IntegerType())
+WEEK_SCHEMA = "store long, weekly_sales long, days long, year_week int"
+# Files into which a micro-batch divides the days of one week.
+FILES_PER_WEEK = 16
 
 
 def best_version(days: DataFrame) -> DataFrame:
@@ -37,10 +40,22 @@ def best_version(days: DataFrame) -> DataFrame:
     return days.withColumn("_v", F.row_number().over(order)).filter(F.col("_v") == 1).drop("_v")
 
 
-def store_batch(batch: DataFrame, epoch: int, target: str) -> None:
-    """Keep the best versions of one micro-batch in its own folder under ``target``."""
+def upsert_batch(batch: DataFrame, epoch: int, target: str) -> None:
+    """Keep the best versions of one micro-batch under ``target`` and bring the weeks that it touches up to date."""
+    spark = batch.sparkSession
     rows = batch.filter(F.col("store").isNotNull() & F.col("date").isNotNull()).select(*DAY_COLUMNS)
-    best_version(rows).write.mode("overwrite").parquet(f"{target}/days/epoch={epoch}")
+    own = f"{target}/days/epoch={epoch}"
+    versions = best_version(rows).withColumn("year_week", iso_week("date"))
+    versions.repartition("year_week", F.pmod(F.xxhash64("store"), F.lit(FILES_PER_WEEK))).write.mode("overwrite").partitionBy(
+        "year_week"
+    ).parquet(own)
+    # The calendar bounds the number of weeks.
+    touched = [r["year_week"] for r in spark.read.schema(STORED_SCHEMA).parquet(own).select("year_week").distinct().collect()]
+    days = spark.read.schema(STORED_SCHEMA).parquet(f"{target}/days").filter(F.col("year_week").isin(touched))
+    weeks = best_version(days).groupBy("store", "year_week").agg(
+        F.sum("sales").alias("weekly_sales"), F.count(F.lit(1)).alias("days")
+    )
+    weeks.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("year_week").parquet(f"{target}/weeks")
 
 
 def start(
@@ -63,7 +78,7 @@ def start(
         .parquet(landing)
     )
     writer = feed.writeStream.foreachBatch(
-        lambda batch, epoch: store_batch(batch, epoch, target)
+        lambda batch, epoch: upsert_batch(batch, epoch, target)
     ).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="1 minute"
@@ -72,11 +87,8 @@ def start(
 
 
 def read_result(spark: SparkSession, target: str) -> DataFrame:
-    """The maintained weeks: store, year_week, weekly_sales, days."""
-    days = best_version(spark.read.schema(DAY_SCHEMA).parquet(f"{target}/days"))
-    return days.groupBy("store", iso_week("date").alias("year_week")).agg(
-        F.sum("sales").alias("weekly_sales"), F.count(F.lit(1)).alias("days")
-    )
+    """The result table, one row for each store and week: store, year_week, weekly_sales, days."""
+    return spark.read.schema(WEEK_SCHEMA).parquet(f"{target}/weeks").select("store", "year_week", "weekly_sales", "days")
 
 
 # Reference SQL (DuckDB) for the result after all deliveries, used by the tests.
