@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tillroll.operators import forecast, quality, store_events
+from tillroll.operators import forecast, quality, segmentation, store_events
 from tillroll.plans import jobs
 from tillroll.sources import history, tables
 
@@ -125,3 +125,19 @@ def test_public_holiday_without_code_agrees_with_no_flag(spark):
     calendar = spark.createDataFrame([("X", day, "public", None, "made up")], tables.REGION_HOLIDAYS_SCHEMA)
     found = quality.holiday_flag_mismatch(days, calendar).orderBy("store").collect()
     assert [(r.store, r.expected_code) for r in found] == [(1, None), (2, None)]
+
+
+def test_forecast_of_a_fallen_store_and_of_one_that_always_has_a_promotion(spark):
+    rows = [(1, 202101 + k, 100 if k < 10 else 5, 0) for k in range(20)] + [(2, 202101 + k, 40, 1) for k in range(20)]
+    coming = forecast.future_weeks(dt.date(2021, 5, 17), 2)
+    made = forecast.store_sales_forecast(weeks(spark, rows), coming).collect()
+    assert {(r["store"], r["year_week"]): r["forecast_sales"] for r in made} == {
+        (s, w): sales for s, sales in ((1, 5.0), (2, 40.0)) for w, _ in coming
+    }
+
+
+def test_seasonality_of_a_store_without_sales_is_unknown(spark):
+    rows = [(1, 202101, None, 0), (1, 202102, None, 0), (2, 202101, 10, 0), (3, 202101, 10, 0), (3, 202102, 20, 0)]
+    found = {r["store"]: tuple(r)[1:] for r in segmentation.seasonality_strength(weeks(spark, rows)).collect()}
+    assert found[1] == (None, None, None) and found[2] == (10.0, None, None)
+    assert found[3] == pytest.approx((15.0, 50**0.5, 50**0.5 / 15))

@@ -5,10 +5,9 @@ week number) and the store's residual promo lift:
 
     forecast = baseline(store, week number) + recent level + planned promo * lift
 
-The recent level is the store's mean residual over its latest non-promo weeks,
-which carries a level that has drifted away from the multi-year baseline. A
-future week whose week number has no baseline falls back to the store's mean
-clean week. Every step is an aggregate or join keyed by store, so the work
+The recent level is how far the store's latest non-promo weeks lie from their
+expected sales, which carries a level that has drifted away. A future week whose week number has no baseline falls back to the
+store's mean clean week, and that of a store without any to its mean week. Every step is an aggregate or join keyed by store, so the work
 spreads over stores; the future calendar is a handful of weeks carried as a
 literal array and exploded per store, so no join against it is needed.
 """
@@ -17,7 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import exact_mean, iso_monday, stable_avg
@@ -76,32 +75,43 @@ def trading_history(sw: DataFrame, master: DataFrame, origin_monday: dt.date) ->
     return sw.filter(F.col("year_week") <= year * 100 + week).join(closed, "store", "left_anti")
 
 
+def _is_clean() -> Column:
+    return (F.col("promo_week") == 0) & (F.col("holiday_week") == 0)
+
+
 def store_baselines(sw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Per-cell baseline and per-store fallback baseline from clean weeks."""
-    clean = sw.filter((F.col("promo_week") == 0) & (F.col("holiday_week") == 0))
+    clean = sw.filter(_is_clean())
     ws = F.col("weekly_sales")
     cell = clean.groupBy("store", "week_of_year").agg(
         F.try_divide(F.sum(ws.cast(EXACT)).cast("double"), F.count(ws).cast("double")).alias(
             "baseline_sales"
         )
     )
-    store = clean.groupBy("store").agg(
-        F.try_divide(F.sum(ws.cast(EXACT)).cast("double"), F.count(ws).cast("double")).alias(
-            "fallback_sales"
-        )
-    )
+    mean = lambda x: F.try_divide(F.sum(x.cast(EXACT)).cast("double"), F.count(x).cast("double"))
+    store = sw.groupBy("store").agg(F.coalesce(mean(F.when(_is_clean(), ws)), mean(ws)).alias("fallback_sales"))
     return cell, store
 
 
-def recent_level(res: DataFrame, weeks: int = 8) -> DataFrame:
-    """Mean residual of each store's latest ``weeks`` non-promo weeks."""
-    nonpromo = res.filter((F.col("promo_week") == 0) & F.col("residual_sales").isNotNull())
-    latest = Window.partitionBy("store").orderBy(F.col("year_week").desc())
+def recent_level(sw: DataFrame, weeks: int = 8) -> DataFrame:
+    """Mean distance of each store's latest ``weeks`` non-promo weeks from the expected sales.
+
+    A week is expected at the mean of all clean weeks with its number. If no other year has one, the week would be measured
+    against itself, and a short history would hide a fall in sales. The store's mean clean week then takes its place.
+    """
+    cell, store = Window.partitionBy("store", "week_of_year"), Window.partitionBy("store")
+    clean = F.when(_is_clean(), F.col("weekly_sales")).cast(EXACT)
+    mean = lambda of: F.try_divide(F.sum(clean).over(of).cast("double"), F.count(clean).over(of).cast("double"))
+    others = F.count(clean).over(cell) - clean.isNotNull().cast("int")
+    expected = F.coalesce(F.when(others > 0, mean(cell)), mean(store))
+    distance = sw.select("store", "year_week", "promo_week", (F.col("weekly_sales") - expected).alias("distance"))
+    latest = store.orderBy(F.col("year_week").desc())
     return (
-        nonpromo.withColumn("_rn", F.row_number().over(latest))
+        distance.filter((F.col("promo_week") == 0) & F.col("distance").isNotNull())
+        .withColumn("_rn", F.row_number().over(latest))
         .filter(F.col("_rn") <= weeks)
         .groupBy("store")
-        .agg(stable_avg("residual_sales").alias("level_adjustment"))
+        .agg(stable_avg("distance").alias("level_adjustment"))
     )
 
 
@@ -156,7 +166,7 @@ def store_sales_forecast(
     """
     plan = plan if plan is not None else last_year_plan(sw, weeks)
     scen = scenario_forecast(sw, plan, min_weeks)
-    level = recent_level(residuals(sw))
+    level = recent_level(sw)
     adj = F.coalesce(F.col("level_adjustment"), F.lit(0.0))
     return scen.join(level, "store", "left").select(
         "store",
