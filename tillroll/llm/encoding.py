@@ -19,7 +19,7 @@ from tillroll.llm.bpe import NO_PAIR, SPLIT, Pairs, read_ranks
 from tillroll.llm.wordhash import text_blocks
 
 # Pre-tokens a task remembers, and tree nodes it builds at once.
-REMEMBERED = 200_000
+REMEMBERED = 150_000
 NODES = 1 << 20
 
 

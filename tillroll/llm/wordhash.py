@@ -13,6 +13,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 BLOCK_BYTES = 2 << 20
 # Words longer than this are hashed one by one with BLAKE2.
@@ -45,16 +46,14 @@ def text_blocks(
     A NULL text becomes empty bytes. A single longer text forms its own block.
     """
     for batch in batches:
-        texts = batch.column(text).cast(pa.binary()).to_pylist()
+        column = batch.column(text).cast(pa.binary())
+        sizes = pc.fill_null(pc.binary_length(column), 0).to_pylist()
         first = size = 0
-        for i, t in enumerate(texts):
-            texts[i] = t = t or b""
-            if i > first and size + len(t) > block_bytes:
-                yield batch.slice(first, i - first), texts[first:i]
+        for i, n in enumerate([*sizes, block_bytes + 1]):
+            if i > first and size + n > block_bytes:
+                yield batch.slice(first, i - first), [t or b"" for t in column.slice(first, i - first).to_pylist()]
                 first, size = i, 0
-            size += len(t)
-        if first < len(texts):
-            yield batch.slice(first), texts[first:]
+            size += n
 
 
 def block_words(texts: list[bytes], separator: np.ndarray = WHITE_SPACE) -> tuple[np.ndarray, np.ndarray]:
