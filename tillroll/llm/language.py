@@ -12,7 +12,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.textcolumns import without_documents
@@ -22,7 +22,7 @@ from tillroll.plans.storage import cut_lineage
 UNKNOWN = "und"
 # Labelled documents to learn from; of more, a share of each language is chosen by a hash of the text.
 MAX_TRAINING_DOCS = 20_000
-# Words and n-grams of the model, those with the highest share of their language.
+# Words and n-grams of the model. Every language chooses as many of them, those it uses most.
 MAX_WORDS = 50_000
 MAX_GRAMS = 50_000
 GRAM_SIZES = (5, 4, 3, 2, 1)
@@ -112,10 +112,17 @@ def train(labelled: DataFrame, max_docs: int = MAX_TRAINING_DOCS) -> Model:
     counts = cut_lineage(_counts(_bounded(labelled, max_docs)))
     sums = counts.groupBy("lang", "kind").agg(F.sum("n").alias("total"))
     totals = {(r["lang"], r["kind"]): r["total"] for r in sums.collect()}
-    counts = counts.join(F.broadcast(sums), ["lang", "kind"])
+    languages = len({lang for lang, _ in totals})
+    if not totals:
+        return Model([], {}, [])
     kept = []
     for kinds, most in (("kind = 0", MAX_WORDS), ("kind > 0", MAX_GRAMS)):
-        common = counts.where(kinds).orderBy(F.desc(F.col("n") / F.col("total")), "kind", "item", "lang").limit(most)
+        of_kind = counts.where(kinds)
+        by_use = Window.partitionBy("lang").orderBy(F.desc("n"), "kind", "item")
+        ranked = of_kind.withColumn("rank", F.row_number().over(by_use))
+        chosen = ranked.where(F.col("rank") <= max(1, most // languages)).select("kind", "item").distinct()
+        # A chosen item keeps its counts in all languages, also in those that did not choose it.
+        common = of_kind.join(chosen, ["kind", "item"], "left_semi")
         kept += [tuple(r) for r in common.select("lang", "kind", "item", "n").collect()]
     return Model(sorted({lang for lang, _ in totals}), totals, kept)
 
@@ -153,7 +160,8 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
 
     ``score`` is the probability of the language among all learned ones, from 0 to 1. A text that is NULL
     or has no letter gets ``und`` and 0, and so does every text if nothing was learned; ties go to
-    the language that comes first by name. Only the text is used. ``digest`` tells apart rows that share an id.
+    the language that comes first by name. Only the text is used. Repeated rows repeat, and ``digest`` tells
+    apart rows that share an id but not a text.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
