@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tillroll.llm import language, nearest
 
@@ -45,6 +46,33 @@ def test_rare_languages_are_learned_from_a_bounded_sample(spark):
     assert sum(got[i] == langs[i % 3] for i in range(300)) >= 295
 
 
+def test_small_languages_keep_their_words_beside_a_large_one(spark, monkeypatch):
+    """Twelve small languages with one consonant each; the large one has more words than the model may hold."""
+    monkeypatch.setattr(language, "MAX_WORDS", 260)
+    monkeypatch.setattr(language, "MAX_GRAMS", 260)
+    rnd = random.Random(3)
+    small = {f"x{c}": [c + v for v in "aeiou"] for c in "bcdfghjklmnp"}
+    large = [a + b + c for a in "qrstvwxz" for b in "aeiou" for c in "qrstvwxz"]
+    text = lambda parts, n: " ".join("".join(rnd.choices(parts, k=2)) for _ in range(n))
+    rows = [(text(large, 40), "big") for _ in range(400)]
+    rows += [(text(parts, 40), lang) for lang, parts in small.items() for _ in range(4)]
+    model = language.train(spark.createDataFrame(rows, "text string, lang string"))
+    assert len(model.scores) <= 520
+    langs = sorted(small)
+    tests = [(i, text(small[langs[i % 12]], 5)) for i in range(120)]
+    got = language.identify(spark.createDataFrame(tests + tests[:1], "doc_id long, text string"), model).collect()
+    assert len(got) == 121
+    assert all(r["lang_pred"] == langs[r["doc_id"] % 12] for r in got)
+
+
+def test_chosen_words_keep_their_counts_in_every_language(spark, monkeypatch):
+    monkeypatch.setattr(language, "MAX_WORDS", 2)
+    rows = [("ka ka ka to", "xa"), ("to to to ka", "xb")]
+    model = language.train(spark.createDataFrame(rows, "text string, lang string"))
+    ka, to = model.scores[0, "ka"], model.scores[0, "to"]
+    assert ka[0] > ka[1] > np.log(0.2) and to[1] > to[0] > np.log(0.2)
+
+
 def test_unseen_words_favour_no_language():
     totals = {("xa", 0): 100, ("xb", 0): 10_000, ("xc", 0): 5}
     known, small, large = language.Model(["xa", "xc", "xb"], totals, [("xa", 0, "ka", 3)]).word("ka")
@@ -79,3 +107,18 @@ def test_neighbours_against_all_vectors(spark, monkeypatch):
     assert [r[1] for r in got[100]] == [101, 102, 103, 104, 105]
     assert hits >= 0.9 * 5 * len(got)
     assert nearest.nearest_neighbours(table.limit(0), queries.limit(0)).count() == 0
+
+
+def test_repeated_ids_are_found_once_and_no_task_gets_all_blocks(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "BLOCK_VECTORS", 50)
+    rng = np.random.default_rng(2)
+    rows = [(i, v.tolist()) for i, v in enumerate(rng.standard_normal((400, 8)))]
+    schema = "vec_id long, embedding array<double>"
+    table = spark.createDataFrame(rows, schema)
+    repeated = spark.createDataFrame(rows + rows[:60] * 7, schema)
+    find = lambda t: sorted(map(tuple, nearest.nearest_neighbours(t, t.where("vec_id % 50 = 0")).collect()))
+    assert [r[:3] for r in find(repeated)] == [r[:3] for r in find(table)]
+
+    meetings = nearest._meetings(nearest.usable(table), nearest.usable(table.where("vec_id % 50 = 0")))
+    tasks = meetings.where("not is_query").groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) == 8 and all(r["count"] == 1 for r in tasks)

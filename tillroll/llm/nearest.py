@@ -25,6 +25,9 @@ FIRST_HALF_WINDOW = 0.05
 GROWTH = 1.25
 BLOCK_VECTORS = 16_384
 BLOCK_QUERIES = 1_024
+# Blocks of queries that one task takes to a block of vectors, whose arrays it builds once.
+QUERY_BLOCKS_PER_TASK = 64
+MAX_TASKS = 20_000
 
 
 def usable(vectors: DataFrame) -> DataFrame:
@@ -44,12 +47,17 @@ def _directions(dims: int) -> np.ndarray:
 
 
 def _blocks(vectors: DataFrame, size: int, count: int) -> DataFrame:
-    """Vectors packed into blocks of about ``size`` rows, each of one dimension."""
+    """Vectors packed into blocks of about ``size`` rows, each of one dimension and with one row for each id."""
     blocks = max(1, math.ceil(count / size))
 
     def pack(table: pa.Table) -> pa.Table:
         values = table.column("embedding").combine_chunks().flatten().to_numpy(zero_copy_only=False)
         ids = table.column("vec_id").to_numpy()
+        values = values.reshape(len(ids), -1)
+        # All rows of an id lie in one block. The first of them by value stays.
+        order = np.lexsort((*values.T[::-1], ids)) if len(np.unique(ids)) < len(ids) else np.arange(len(ids))
+        chosen = order[np.diff(ids[order], prepend=ids[order[0]] - 1) != 0]
+        ids, values = ids[chosen], values[chosen]
         return pa.table(
             {
                 "dims": table.column("dims").slice(0, 1),
@@ -72,8 +80,9 @@ class _Index:
         places = (vectors / self.lengths[:, None]) @ _directions(vectors.shape[1])
         # The arrays lie one after the other, far enough apart to be searched as one.
         self.shift = np.arange(PROJECTIONS) * 4 * (np.abs(places).max() + 1)
-        self.order = np.argsort(places, axis=0, kind="stable").T.astype(np.int32).ravel()
-        self.places = (np.sort(places, axis=0).T + self.shift[:, None]).ravel()
+        order = np.argsort(places, axis=0, kind="stable")
+        self.order = order.T.astype(np.int32).ravel()
+        self.places = (np.take_along_axis(places, order, 0).T + self.shift[:, None]).ravel()
 
     def search(self, query_id: int, query: np.ndarray, k: int) -> list[tuple[int, float]]:
         """The ``k`` nearest vectors found, nearest first, ties to the smaller id."""
@@ -109,42 +118,63 @@ class _Index:
         return list(zip(self.ids[best].tolist(), scores[best].tolist()))
 
 
+def _meetings(vectors: DataFrame, queries: DataFrame) -> DataFrame:
+    """Blocks of vectors, each followed by blocks of queries to search in it.
+
+    Every pair of a vector block and a run of query blocks has a ``place``, and every place a task of its own
+    (up to ``MAX_TASKS``; beyond, tasks take several places one after the other).
+    """
+    n_vectors, n_queries = vectors.count(), queries.count()
+    blocks = max(1, math.ceil(n_vectors / BLOCK_VECTORS))
+    runs = max(1, math.ceil(n_queries / (BLOCK_QUERIES * QUERY_BLOCKS_PER_TASK)))
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)).cast("array<long>"))
+    index = _blocks(vectors, BLOCK_VECTORS, n_vectors).withColumn("run", every(runs))
+    asked = (
+        _blocks(queries, BLOCK_QUERIES, n_queries)
+        .withColumn("run", F.col("block") % runs)
+        .withColumn("block", every(blocks))
+    )
+    both = index.withColumn("is_query", F.lit(False)).unionByName(asked.withColumn("is_query", F.lit(True)))
+    tasks = min(blocks * runs, MAX_TASKS)
+    return (
+        both.withColumn("place", F.col("block") * runs + F.col("run"))
+        .repartitionById(tasks, (F.col("place") % tasks).cast("int"))
+        .sortWithinPartitions("place", "dims", "is_query")
+        .select("place", "dims", "is_query", "ids", "vectors")
+    )
+
+
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: for each query its ``k`` nearest vectors found, by largest cosine.
 
     Both tables have ``vec_id`` and ``embedding``. A query never finds the row with its own ``vec_id``, and
     finds only vectors of its own dimension. With fewer than ``k`` of them all are returned; equal scores are
     ranked by ``vec_id``. Vectors that are NULL, all zero or hold NULL or non-finite values take no part.
-    Other columns are ignored. Blocks of queries meet blocks of vectors, so no task sees a whole table.
+    Of rows that share ``vec_id`` and dimension, one takes part: the first by its values. No neighbour is named
+    twice. Other columns are ignored. Blocks of queries meet blocks of vectors, so no task sees a whole table.
     """
-    vectors, queries = usable(vectors), usable(queries)
-    n_queries = queries.count()
-    index = _blocks(vectors, BLOCK_VECTORS, vectors.count())
-    asked = _blocks(queries, BLOCK_QUERIES, n_queries).select(
-        "dims", F.col("block").alias("query_block"), F.col("ids").alias("query_ids"), F.col("vectors").alias("queries")
-    )
-    last = max(1, math.ceil(n_queries / BLOCK_QUERIES)) - 1
-    meetings = index.withColumn("query_block", F.explode(F.sequence(F.lit(0), F.lit(last)).cast("array<long>")))
 
     def search(batches):
+        place, block = None, None
         for batch in batches:
-            for row in batch.to_pylist():
-                read = lambda name, kind=np.float64: np.frombuffer(row[name], kind)
-                block = _Index(read("ids", np.int64), read("vectors").reshape(-1, row["dims"]))
-                rows = [
-                    (int(q), v, s)
-                    for q, x in zip(read("query_ids", np.int64), read("queries").reshape(-1, row["dims"]))
-                    for v, s in block.search(int(q), x, k)
-                ]
-                columns = list(zip(*rows)) or [(), (), ()]
-                types = (pa.int64(), pa.int64(), pa.float64())
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(columns, types)], ["query_id", "vec_id", "score"]
-                )
-
-    found = meetings.join(asked, ["dims", "query_block"]).mapInArrow(search, "query_id long, vec_id long, score double")
-    # Each block sends at most k rows for a query.
-    best = found.groupBy("query_id").agg(
+            for i in range(batch.num_rows):
+                row = {name: batch.column(name)[i].as_py() for name in batch.schema.names}
+                ids = np.frombuffer(row["ids"], np.int64)
+                values = np.frombuffer(row["vectors"], np.float64).reshape(-1, row["dims"])
+                if not row["is_query"]:
+                    place, block = (row["place"], row["dims"]), _Index(ids, values)
+                elif place == (row["place"], row["dims"]):
+                    rows = [(q, v, s) for q, x in zip(ids.tolist(), values) for v, s in block.search(q, x, k)]
+                    columns = list(zip(*rows)) or [(), (), ()]
+                    types = (pa.int64(), pa.int64(), pa.float64())
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(c, t) for c, t in zip(columns, types)], ["query_id", "vec_id", "score"]
+                    )
+
+    found = _meetings(usable(vectors), usable(queries)).mapInArrow(search, "query_id long, vec_id long, score double")
+    # Each block sends at most k rows for a query. Both steps share one shuffle.
+    scores = found.repartition("query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    best = scores.groupBy("query_id").agg(
         F.slice(F.array_sort(F.collect_list(F.struct((-F.col("score")).alias("far"), "vec_id"))), 1, k).alias("best")
     )
     return best.select("query_id", F.posexplode("best").alias("rank", "at")).select(
