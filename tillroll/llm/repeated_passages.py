@@ -3,7 +3,8 @@
 Every 100-byte string has an *anchor*: of its 16-byte grams the one with the
 smallest hash. Equal strings have equal anchors, so only strings around anchors
 whose gram occurs twice can repeat, and all copies of a string meet in the task that
-its anchor's gram selects.
+its anchor's gram selects. Where one gram is very frequent, the string's second-smallest gram, which all copies
+share as well, spreads its strings over many tasks.
 
 There they are taken in document order, in batches. Each batch gets a suffix array of its
 string starts. It is scanned against the arrays of earlier batches for matches of full
@@ -33,6 +34,21 @@ BYTES_PER_PARTITION = 16 << 20
 GRAM_GROUPS = 16
 # String starts of one batch.
 BATCH_STARTS = 1 << 18
+# Share of the documents, and bytes at least, in which very frequent grams are sought.
+SAMPLED_SHARE = 0.001
+SAMPLED_BYTES = 16 << 20
+
+_PRIME = 2**31 - 1
+
+
+def _home(doc, parts: int):
+    """Partition of a document's text. Ids with a common step spread over all partitions."""
+    return doc % _PRIME * 1_103_515_245 % _PRIME % parts
+
+
+def _gram_hashes(data: bytes) -> np.ndarray:
+    words = np.ndarray(len(data) - 7, np.uint64, data, strides=(1,))
+    return mix(words[:-8] * np.uint64(0x9E3779B97F4A7C15) + mix(words[8:]))
 
 
 def anchors(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
@@ -43,8 +59,7 @@ def anchors(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
     starts = np.maximum(sizes - length + 1, 0)
     if not starts.sum():
         return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),)
-    words = np.ndarray(len(data) - 7, np.uint64, data, strides=(1,))
-    grams = mix(words[:-8] * np.uint64(0x9E3779B97F4A7C15) + mix(words[8:]))
+    grams = _gram_hashes(data)
     # Hash and place in one number: the smallest is the leftmost gram with the smallest hash.
     key = (grams & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(grams), dtype=np.uint64)
     span, width = length - GRAM + 1, 1
@@ -60,6 +75,35 @@ def anchors(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
     return owner[first], at[first] - (ends - sizes)[owner[first]], counts, grams[anchor[first]]
 
 
+def split_by_second_gram(passage: bytes, gram: int, length: int) -> list[tuple[int, int, int]]:
+    """Runs of string starts that share their smallest gram other than ``gram``: first start, number, hash of both."""
+    grams = _gram_hashes(passage)
+    grams[grams == np.uint64(gram)] = np.uint64(2**64 - 1)
+    second = np.lib.stride_tricks.sliding_window_view(grams, length - GRAM + 1).min(1)
+    first = np.flatnonzero(np.append(True, second[1:] != second[:-1]))
+    both = mix(second[first] ^ mix(np.full(len(first), gram, np.uint64)))
+    return list(zip(first.tolist(), np.diff(first, append=len(second)).tolist(), both.tolist()))
+
+
+def frequent_grams(docs: DataFrame, size: int, length: int) -> set[int]:
+    """Grams whose strings would fill a partition on their own, estimated from a sample of ``docs``.
+
+    They only decide where strings are compared, so the estimate can't change a result. There is at most about
+    one for each ``BYTES_PER_PARTITION / 4`` bytes of text.
+    """
+    share = min(1.0, max(SAMPLED_SHARE, SAMPLED_BYTES / max(size, 1)))
+
+    def count(batches):
+        for _, texts in text_blocks(batches):
+            grams, n = np.unique(anchors(texts, length)[3], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(n)], ["gram", "n"])
+
+    sampled = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
+    counts = sampled.mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    many = counts.where(F.col("n") > share * BYTES_PER_PARTITION / (2 * length))
+    return {r["gram"] % 2**64 for r in many.select("gram").collect()}
+
+
 class SuffixLevels:
     """Sorted arrays of the strings seen so far, their sizes falling geometrically."""
 
@@ -135,6 +179,9 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     configured = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     parts = max(configured, math.ceil(size / BYTES_PER_PARTITION))
+    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    named = docs.where("doc_id is not null")
+    frequent = frequent_grams(named, size, length)
 
     def find_anchors(batches):
         for batch, texts in text_blocks(batches):
@@ -146,7 +193,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame
             _, one, many = np.unique(grams, return_index=True, return_counts=True)
             times = np.zeros(len(grams), np.uint8)
             times[one] = np.minimum(many, 2)
-            part = np.where(times > 0, (grams >> np.uint64(33)) % np.uint64(parts), docs % parts).astype(np.int64)
+            part = np.where(times > 0, (grams >> np.uint64(33)) % np.uint64(parts), _home(docs, parts)).astype(np.int64)
             yield pack(part, grams=grams, times=times, docs=docs, starts=first.astype(np.uint32))
 
     def find_repeats(batches):
@@ -155,7 +202,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame
         _, group = np.unique(grams, return_inverse=True)
         repeats = (times == 0) | (np.bincount(group, times)[group] > 1) if len(grams) else times > 0
         if repeats.any():
-            yield pack(docs[repeats] % parts, docs=docs[repeats], starts=starts[repeats])
+            yield pack(_home(docs[repeats], parts), docs=docs[repeats], starts=starts[repeats])
 
     def cut_out(texts: pa.Table, repeats: pa.Table) -> pa.Table:
         docs, starts = unpack(repeats.to_batches(), docs=np.int64, starts=np.uint32)
@@ -173,11 +220,14 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame
                     continue
                 passage = found[i][start : start + n + length - 1]
                 # Texts come in order, so a passage seen before is settled and only its place is sent.
-                settled = first.setdefault(passage, at) != at
-                group, part = divmod(gram >> 33, parts)
-                if settled:
-                    part = at[0] % parts
-                rows.append((part, group % GRAM_GROUPS, *at, len(passage), None if settled else passage))
+                if first.setdefault(passage, at) != at:
+                    rows.append((_home(at[0], parts), 0, *at, len(passage), None))
+                    continue
+                runs = split_by_second_gram(passage, gram, length) if gram in frequent else [(0, n, gram)]
+                for a, count, key in runs:
+                    group, part = divmod(key >> 33, parts)
+                    string = passage[a : a + count + length - 1]
+                    rows.append((part, group % GRAM_GROUPS, at[0], start + a, len(string), string))
         columns = list(zip(*rows)) or [()] * 6
         types = (pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
         names = ["part", "gram_group", "doc", "start", "size", "passage"]
@@ -193,12 +243,12 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame
                 else:
                     rows.append((group, doc, start, passage))
         rows.sort(key=itemgetter(0, 1, 2))
-        # Equal strings have the same gram, so the levels of one group are done with when the next begins.
+        # Equal strings are in the same group, so the levels of one group are done with when the next begins.
         for _, members in groupby(rows, key=itemgetter(0)):
             spans += _spans([r[1:] for r in members], length)
         if spans:
             docs, starts, ends = np.array(spans, np.int64).T
-            yield pack(docs % parts, docs=docs, starts=starts, ends=ends)
+            yield pack(_home(docs, parts), docs=docs, starts=starts, ends=ends)
 
     def remove(texts: pa.Table, spans: pa.Table) -> pa.Table:
         docs, starts, ends = unpack(spans.to_batches(), docs=np.int64, starts=np.int64, ends=np.int64)
@@ -225,15 +275,13 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame
             ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"],
         )
 
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
-    named = docs.where("doc_id is not null")
     repeats = (
         named.mapInArrow(find_anchors, schema("grams", "times", "docs", "starts"))
         .repartitionById(parts, "part")
         .mapInArrow(find_repeats, schema("docs", "starts"))
     )
     # Both steps that need the texts read the same shuffle of them.
-    part = F.coalesce(F.pmod("doc_id", F.lit(parts)), F.lit(0)).cast("int")
+    part = F.coalesce(_home(F.pmod("doc_id", F.lit(_PRIME)), parts), F.lit(0)).cast("int")
     texts = docs.withColumn("part", part).groupBy("part")
     passages = texts.cogroup(repeats.groupBy("part")).applyInArrow(
         cut_out, "part int, gram_group int, doc long, start long, size long, passage binary"
