@@ -34,7 +34,7 @@ from tillroll.plans.storage import broadcast_if_small, cut_lineage
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
 # Text that one partition of the shingle count takes in.
-BYTES_PER_PARTITION = 64 << 20
+BYTES_PER_PARTITION = 16 << 20
 
 
 def _set_id(items: np.ndarray) -> int:
@@ -68,7 +68,7 @@ def _described(part: np.ndarray, *columns: pa.Array) -> pa.RecordBatch:
 
 
 def _unpack(rows: list[tuple], items: type, more: type) -> list[np.ndarray]:
-    """Part, set id, set size, shingle and what goes with it, of every packed shingle of a partition."""
+    """Part, set id, set size, shingle and what goes with it, of every packed shingle of a partition; empties ``rows``."""
     found = [[np.zeros(0, t)] for t in (np.int64, np.int64, np.uint32, items, more)]
     for part, ids, sizes, counts, *values in rows:
         counts = np.frombuffer(counts, np.uint32)
@@ -77,6 +77,7 @@ def _unpack(rows: list[tuple], items: type, more: type) -> list[np.ndarray]:
         found[2].append(np.repeat(np.frombuffer(sizes, np.uint32), counts))
         found[3].append(np.frombuffer(values[0], items))
         found[4].append(np.frombuffer(values[1], more))
+    rows.clear()
     return [np.concatenate(x) for x in found]
 
 
