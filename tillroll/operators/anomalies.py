@@ -70,8 +70,8 @@ def level_shifts(
     standard deviation of both sides (a two-sample t-like statistic). A break
     is kept when the score exceeds ``min_score``, the relative change exceeds
     ``min_change`` and it is the largest score within ``span`` weeks either
-    side, so one break gives one row. A trend break shows as a run of shifts
-    with the same sign.
+    side, so one break gives one row. ``trend_breaks`` finds changes of trend
+    without a step.
     """
     order = Window.partitionBy("store").orderBy("year_week")
     before = order.rowsBetween(-span, -1)

@@ -25,6 +25,7 @@ from tillroll.operators import (
     robustness,
     segmentation,
     store_events,
+    trend_breaks,
     weekly,
 )
 from tillroll.plans.storage import cut_lineage, dataset_dir
@@ -393,7 +394,11 @@ def sales_anomalies(spark: SparkSession, base: str) -> DataFrame:
 
 
 def level_shifts(spark: SparkSession, base: str) -> DataFrame:
-    return anomalies.level_shifts(store_week_frame(spark, base))
+    """Weeks where a store's sales level or trend breaks; ``kind`` tells which of the two."""
+    sw = cut_lineage(store_week_frame(spark, base).select("store", "year_week", "weekly_sales"))
+    levels = anomalies.level_shifts(sw).withColumn("kind", F.lit("level"))
+    trends = trend_breaks.trend_breaks(sw).withColumn("kind", F.lit("trend"))
+    return levels.unionByName(trends, allowMissingColumns=True)
 
 
 def joint_effects(spark: SparkSession, base: str) -> DataFrame:
