@@ -36,31 +36,40 @@ def _grams(word: str, size: int) -> list[str]:
     return [marked[i : i + size] for i in range(len(marked) - size + 1)]
 
 
-def _counts(labelled: DataFrame) -> DataFrame:
-    """``(lang, kind, item, n)``: how often each word (kind 0) and n-gram (kind is its size) occurs."""
+def _word_counts(labelled: DataFrame) -> DataFrame:
+    """``(lang, item, n)``: how often each word occurs in the texts of each language."""
 
     def count(batches):
         for batch, texts in text_blocks(batches):
-            seen: dict[str, Counter] = {}
+            seen: Counter = Counter()
             for lang, text in zip(batch.column("lang").to_pylist(), texts):
-                words = _LETTERS.findall(text.decode("utf-8", "replace").lower())
-                seen.setdefault(lang, Counter()).update(words)
-            rows: Counter = Counter()
-            for lang, words in seen.items():
-                for word, n in words.items():
-                    rows[lang, 0, word] += n
-                    for size in GRAM_SIZES:
-                        for gram in _grams(word, size):
-                            rows[lang, size, gram] += n
-            if rows:
-                lang, kind, item = zip(*rows)
+                seen.update((lang, word) for word in _LETTERS.findall(text.decode("utf-8", "replace").lower()))
+            if seen:
+                langs, words = zip(*seen)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(lang), pa.array(kind, pa.int32()), pa.array(item), pa.array(rows.values(), pa.int64())],
-                    ["lang", "kind", "item", "n"],
+                    [pa.array(langs), pa.array(words), pa.array(seen.values(), pa.int64())], ["lang", "item", "n"]
                 )
 
-    counted = labelled.select("lang", "text").mapInArrow(count, "lang string, kind int, item string, n long")
-    return counted.groupBy("lang", "kind", "item").agg(F.sum("n").alias("n"))
+    counted = labelled.select("lang", "text").mapInArrow(count, "lang string, item string, n long")
+    return counted.groupBy("lang", "item").agg(F.sum("n").alias("n"))
+
+
+def _counts(labelled: DataFrame) -> DataFrame:
+    """``(lang, kind, item, n)``: how often each word (kind 0) and n-gram (kind is its size) occurs.
+
+    Each distinct word is cut into n-grams once for each language, not once for each place where it occurs.
+    """
+    words = cut_lineage(_word_counts(labelled))
+
+    def cut(size: int):
+        word = F.concat(F.lit("<"), "item", F.lit(">")) if size > 1 else F.col("item")
+        starts = F.when(F.length(word) >= size, F.sequence(F.lit(1), F.length(word) - size + 1))
+        gram = lambda i: F.struct(F.lit(size).alias("kind"), F.substring(word, i, F.lit(size)).alias("item"))
+        return F.coalesce(F.transform(starts, gram), F.array().cast("array<struct<kind: int, item: string>>"))
+
+    grams = words.select("lang", F.explode(F.concat(*map(cut, GRAM_SIZES))).alias("gram"), "n")
+    grams = grams.groupBy("lang", "gram.kind", "gram.item").agg(F.sum("n").alias("n"))
+    return words.select("lang", F.lit(0).alias("kind"), "item", "n").union(grams)
 
 
 class Model:
