@@ -15,9 +15,21 @@ from tillroll.llm import decontaminate, encoding, language, repeated_lines, simi
 from tillroll.llm.queries import tokenizer_file
 from tillroll.plans.storage import shared_dir
 
+# Documents that Spark hands to a Python worker at a time.
+BATCH_ROWS = 500
+
+
+def _small_batches(spark: SparkSession) -> None:
+    """Let a Python worker hold a few megabytes of text, and not all of its partition.
+
+    The setting stays in the session, as a stage's result is computed only when it is written.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+
 
 def identify_language(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Drop documents in no language that the labelled documents teach."""
+    _small_batches(spark)
     return language.remove_unidentified(docs, language.train(docs))
 
 
@@ -29,6 +41,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, base: str) -> Da
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
+    _small_batches(spark)
     return similar_documents.remove_near_duplicates(docs)
 
 
@@ -39,6 +52,7 @@ def remove_benchmark_text(spark: SparkSession, docs: DataFrame, base: str) -> Da
 
 def encode(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Token ids of each document that is left, packed as little-endian unsigned 32-bit integers."""
+    _small_batches(spark)
     encoded = encoding.encode_texts(docs, tokenizer_file("byte_bpe_multi_50k.tiktoken"))
     return encoded.withColumn("n_tokens", (F.octet_length("ids") / 4).cast("long"))
 
