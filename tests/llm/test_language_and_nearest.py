@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import numpy as np
+import regex
 from pyspark.sql import functions as F
 
 from tillroll.llm import language, nearest
@@ -122,3 +124,18 @@ def test_repeated_ids_are_found_once_and_no_task_gets_all_blocks(spark, monkeypa
     meetings = nearest._meetings(nearest.usable(table), nearest.usable(table.where("vec_id % 50 = 0")))
     tasks = meetings.where("not is_query").groupBy(F.spark_partition_id()).count().collect()
     assert len(tasks) == 8 and all(r["count"] == 1 for r in tasks)
+
+
+def test_word_and_ngram_counts_match_a_plain_count(spark):
+    texts = [("en", "A cat, a CAT and cats"), ("en", "a"), ("de", "Über 𐐨𐐩 a ß"), ("de", ""), ("de", "12 ?!"), ("fr", "été " * 3000)]
+    expected = Counter()
+    for lang, text in texts:
+        for word in regex.findall(r"\p{L}+", text.lower()):
+            expected[lang, 0, word] += 1
+            for size in language.GRAM_SIZES:
+                marked = f"<{word}>" if size > 1 else word
+                expected.update((lang, size, marked[i : i + size]) for i in range(len(marked) - size + 1))
+    counted = language._counts(spark.createDataFrame(texts, "lang string, text string")).collect()
+    assert len(counted) == len(expected)
+    assert {(r["lang"], r["kind"], r["item"]): r["n"] for r in counted} == expected
+    assert language._counts(spark.createDataFrame([], "lang string, text string")).count() == 0
