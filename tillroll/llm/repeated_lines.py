@@ -1,31 +1,32 @@
 """Remove lines that repeat an earlier line of the corpus, exactly or nearly.
 
-An exact set-similarity join on the lines' five-word shingles. Shingles are
-ordered by rarity, and only the rarest of a line, its prefix, are joined: two
+An exact set-similarity join on the lines' five-word shingles. Shingles have one
+order for all lines, and only the first of a line, its prefix, are joined: two
 lines with a high Jaccard similarity share one of them. Sizes and places in that
 order rule out most remaining pairs before the full sets are compared.
 
-Rarity comes from a sample: its most frequent shingles come last, and all others follow their hashes. This only orders shingles and cannot change a
-result.
+Shingles follow their hashes, except that those found in very many lines come last. This only
+orders shingles and cannot change a result.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.plans.storage import broadcast_if_small, cut_lineage
+from tillroll.plans.storage import cut_lineage
 
 SHINGLE_WORDS = 5
+BLANKS = " \t\r\x0b\f"
 MIN_PERCENT = 80
-# Documents sampled for frequent shingles, and how many of these are known.
-SAMPLED_DOCS = 5_000
-FREQUENT = 32
-# Shared shingles are broadcast up to this number, at 8 bytes each.
-BROADCAST_KEYS = 4_000_000
-# Line numbers to remove are broadcast up to this size; beyond it the texts are shuffled to them.
+# Shingles that more lines than this have in their prefixes come last in the order, up to a number of them.
+COMMON_LINES = 1_000
+MAX_COMMON = 128
+# Shingles are shuffled, and texts too large to avoid it, in so many portions, one after the other. Disk is needed for one at a time.
+PORTIONS = 4
+# Line numbers are broadcast up to this size; beyond it the texts are shuffled to them.
 BROADCAST_BYTES = 64 << 20
 
 
@@ -38,7 +39,7 @@ def _shingled(lines: DataFrame) -> DataFrame:
 
     Hashes of five words are made from those of two and of four, each from its own column, so
     that every word is hashed once. All words of a shorter line make one shingle. Blank lines are not
-    filtered out here: Spark would move the filter below the split and split every line twice.
+    filtered out by their words: Spark would move the filter below the split and split every line twice.
     """
     joined = lambda left, right: F.zip_with(left, right, lambda a, b: F.xxhash64(a, b))
     later = lambda column, by: F.slice(column, F.lit(by + 1), F.size("words"))
@@ -48,7 +49,7 @@ def _shingled(lines: DataFrame) -> DataFrame:
     uneven = reduce(Column.__or__, (F.contains("line", F.lit(space)) for space in ("  ", "\t", "\r", "\x0b", "\f")))
     even = F.when(uneven, F.regexp_replace("line", r"\s+", " ")).otherwise(F.col("line"))
     return (
-        lines.withColumn("line", F.lower(F.btrim("line", F.lit(" \t\r\x0b\f"))))
+        lines.withColumn("line", F.lower(F.btrim("line", F.lit(BLANKS))))
         .select("doc_id", "line_no", F.when(F.col("line") != "", F.split(even, " ")).otherwise(F.array()).alias("words"))
         .withColumn("words", F.transform("words", lambda w: F.xxhash64(w)))
         .withColumn("twos", joined("words", later("words", 1)))
@@ -59,28 +60,41 @@ def _shingled(lines: DataFrame) -> DataFrame:
     )
 
 
-def _frequent_shingles(docs: DataFrame) -> Column:
-    """The shingles that occur in most lines of a sample of the documents, rarest first."""
-    share = min(1.0, SAMPLED_DOCS / max(1, docs.count()))
-    found = (
-        _shingled(_split_lines(docs.sample(share, seed=1)))
-        .select(F.explode(F.array_distinct("shingles")).alias("shingle"))
-        .groupBy("shingle")
-        .count()
-        .where("count > 1")
-        .orderBy(F.desc("count"), "shingle")
-        .limit(FREQUENT)
-        .collect()
-    )
-    return F.array(*(F.lit(r["shingle"]) for r in reversed(found))).cast("array<long>")
+def _prefix(items: str, percent: int) -> Column:
+    """The first shingles of a line, of which a similar line has at least one among its own first."""
+    return F.slice(items, F.lit(1), (F.size(items) - F.ceil(F.size(items) * percent / 100) + 1).cast("int"))
 
 
-def _rarest_first(lines: DataFrame, frequent: Column) -> DataFrame:
-    """``(doc_id, line_no, items)``: the distinct shingles of each line in the order of the join."""
-    moved = F.concat(F.array_except("items", frequent), F.array_intersect(frequent, "items"))
-    return lines.select("doc_id", "line_no", F.sort_array(F.array_distinct("shingles")).alias("items")).withColumn(
-        "items", F.when(F.arrays_overlap(frequent, "items"), moved).otherwise(F.col("items"))
+def _lists(lines: DataFrame) -> DataFrame:
+    """``(key, n_lines, line)``: the lines of each shingle that more than one of them has in its prefix."""
+    keys = lines.select("doc_id", "line_no", "n", F.posexplode("prefix").alias("at", "key"))
+    keys = keys.select("key", "doc_id", "line_no", "n", (F.col("n") - F.col("at")).alias("left"))
+    same = Window.partitionBy("key")
+    line = F.struct(F.struct("doc_id", "line_no").alias("first"), "n", "left")
+    portions = (
+        cut_lineage(
+            keys.where(F.pmod("key", F.lit(PORTIONS)) == i)
+            .withColumn("n_lines", F.count("*").over(same))
+            .where("n_lines > 1")
+            .select("key", "n_lines", line.alias("line"))
+        )
+        for i in range(PORTIONS)
     )
+    return reduce(DataFrame.union, portions)
+
+
+def _common_last(docs: DataFrame, lines: DataFrame, lists: DataFrame, percent: int) -> DataFrame | None:
+    """``lines`` with prefixes in which the most common shingles come last, or None if no shingle is that common."""
+    common = lists.where(F.col("n_lines") > COMMON_LINES).groupBy("key").agg(F.first("n_lines").alias("n_lines"))
+    found = [r["key"] for r in common.orderBy(F.desc("n_lines"), "key").limit(MAX_COMMON).collect()]
+    if not found:
+        return None
+    last = F.array(*(F.lit(k) for k in reversed(found))).cast("array<long>")
+    hit = F.arrays_overlap("prefix", last)
+    items = _items(docs, lines.where(hit).select(F.struct("doc_id", "line_no").alias("first")))
+    moved = items.withColumn("items", F.concat(F.array_except(F.sort_array("items"), last), F.array_intersect(last, "items")))
+    moved = moved.select("first.doc_id", "first.line_no", F.size("items").alias("n"), _prefix("items", percent).alias("prefix"))
+    return lines.where(~hit).select(*moved.columns).union(cut_lineage(moved))
 
 
 def repeated_lines(docs: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
@@ -88,41 +102,28 @@ def repeated_lines(docs: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
 
     Earlier means a smaller ``doc_id``, or a smaller line number in the same document.
     """
-    frequent = _frequent_shingles(docs)
-    prefix = F.slice("items", F.lit(1), (F.size("items") - F.ceil(F.size("items") * percent / 100) + 1).cast("int"))
-    lines = cut_lineage(
-        _rarest_first(_shingled(_split_lines(docs)), frequent).select(
-            "doc_id", "line_no", F.xxhash64("items").alias("line_set"), F.size("items").alias("n"), prefix.alias("prefix")
-        )
-    ).where("n > 0")
-    place = F.struct("doc_id", "line_no")
-    firsts = lines.groupBy("line_set").agg(F.min(place).alias("first"), F.count("*").alias("copies"))
-    copies = lines.join(firsts.where("copies > 1"), "line_set").where(place != F.col("first"))
-    copies = cut_lineage(copies.select("doc_id", "line_no"))
-
-    keys = lines.select("doc_id", "line_no", "line_set", "n", F.posexplode("prefix").alias("at", "key"))
-    shared = (
-        keys.groupBy("key")
-        .agg(F.min("line_set").alias("low"), F.max("line_set").alias("high"))
-        .where("low <> high")
-        .select("key")
-    )
-    # One row for each line, which takes much less room than one for each of its keys.
-    lists = F.collect_set(F.struct("key", (F.col("n") - F.col("at")).alias("left"))).alias("lists")
-    linked = cut_lineage(
-        keys.join(broadcast_if_small(cut_lineage(shared), BROADCAST_KEYS), "key")
-        .groupBy("line_set", "n")
-        .agg(F.min(place).alias("first"), lists)
-    )
-    members = linked.select("first", "line_set", "n", F.explode("lists").alias("list")).select(
-        "list.key", F.struct("first", "line_set", "n", "list.left").alias("line")
+    written = _split_lines(docs).where(F.btrim("line", F.lit(BLANKS)) != "")
+    items = _shingled(written).select("doc_id", "line_no", F.sort_array(F.array_distinct("shingles")).alias("items"))
+    sets = items.select(
+        "doc_id", "line_no", F.xxhash64("items").alias("line_set"), F.size("items").alias("n"), _prefix("items", percent).alias("prefix")
     )
-    items = cut_lineage(_items(docs, linked.select("first")))
+    # Lines with the same shingles: all but the first are copies, and only the first is compared with others.
+    copy = F.rank().over(Window.partitionBy("line_set").orderBy("doc_id", "line_no")) > 1
+    ranked = sets.withColumn("copy", copy)
+    lines = cut_lineage(ranked.select("doc_id", "line_no", "n", "copy", F.when(~F.col("copy"), F.col("prefix")).alias("prefix")))
+    copies = lines.where("copy").select("doc_id", "line_no")
+    firsts = lines.where("not copy")
+
+    members = _lists(firsts)
+    reordered = _common_last(docs, firsts, members, percent)
+    if reordered is not None:
+        members = _lists(reordered)
     # The first line of each list settles most of the others; the rest meet all that come before them.
     heads = members.groupBy("key").agg(F.min("line").alias("earlier"))
+    items = _items(docs, members.select("line.first"))
     near = cut_lineage(_similar(items, _candidates(members.join(heads, "key"), percent), percent))
-    open_lines = members.join(near, F.col("line.line_set") == near["line_set"], "left_anti")
-    others = members.withColumnRenamed("line", "earlier").join(heads.withColumnRenamed("earlier", "head"), "key")
+    open_lines = members.join(near, F.col("line.first") == near["first"], "left_anti")
+    others = members.select("key", F.col("line").alias("earlier")).join(heads.withColumnRenamed("earlier", "head"), "key")
     rest = open_lines.join(others.where("earlier <> head").drop("head"), "key")
     near = near.union(_similar(items, _candidates(rest, percent), percent))
     return copies.union(near.select("first.doc_id", "first.line_no"))
@@ -134,18 +135,32 @@ def _candidates(pairs: DataFrame, percent: int) -> DataFrame:
     return (
         pairs.where(F.col("earlier.first") < F.col("line.first"))
         .where(room * (100 + percent) >= (F.col("earlier.n") + F.col("line.n")) * percent)
-        .select(F.col("earlier.first").alias("a"), F.col("line.first").alias("b"), F.col("line.line_set"))
+        .select(F.col("earlier.first").alias("a"), F.col("line.first").alias("b"))
         .distinct()
     )
 
 
+def _by_document(places: DataFrame) -> tuple[DataFrame, bool]:
+    """``(id, numbers)``: the line numbers in ``places(doc_id, line_no)`` of each document, and whether they are small enough to be broadcast."""
+    found = cut_lineage(places.groupBy(F.col("doc_id").alias("id")).agg(F.collect_set("line_no").alias("numbers")))
+    # About 64 bytes for each document and 4 for each line number.
+    size = found.agg(F.coalesce(F.sum(F.size("numbers") * 4 + 64), F.lit(0))).first()[0]
+    return (F.broadcast(found), True) if size <= BROADCAST_BYTES else (found, False)
+
+
 def _items(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """``(first, items)``: the full shingle sets of the lines at the places ``wanted(first)``; only these are split into words."""
-    wanted = cut_lineage(wanted)
-    ids = wanted.select(F.col("first.doc_id").alias("id")).distinct()
-    lines = _split_lines(docs.join(broadcast_if_small(ids), docs["doc_id"].eqNullSafe(ids["id"]), "left_semi"))
-    found = lines.withColumn("first", F.struct("doc_id", "line_no")).join(broadcast_if_small(wanted), "first", "left_semi")
-    return _shingled(found).select(F.struct("doc_id", "line_no").alias("first"), F.array_distinct("shingles").alias("items"))
+    numbers, small = _by_document(wanted.select("first.doc_id", "first.line_no"))
+
+    def portion(i: int, of: int) -> DataFrame:
+        own = lambda table, c: table if of == 1 else table.where(F.pmod(F.xxhash64(c), F.lit(of)) == i)
+        joined = own(docs, "doc_id").join(own(numbers, "id"), docs["doc_id"].eqNullSafe(numbers["id"]))
+        lines = joined.select("doc_id", "numbers", F.posexplode_outer(F.split("text", "\n")).alias("line_no", "line"))
+        found = _shingled(lines.where(F.array_contains("numbers", F.col("line_no"))).drop("numbers"))
+        return cut_lineage(found.select(F.struct("doc_id", "line_no").alias("first"), F.array_distinct("shingles").alias("items")))
+
+    of = 1 if small else PORTIONS
+    return reduce(DataFrame.union, (portion(i, of) for i in range(of)))
 
 
 def _marks(half: int) -> Column:
@@ -156,7 +171,7 @@ def _marks(half: int) -> Column:
 
 
 def _similar(items: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
-    """``(line_set, first)`` of the later lines of those pairs that are similar enough.
+    """``first`` of the later lines of those pairs that are similar enough.
 
     Two lines differ in at least as many shingles as their marks differ in bits. That rules out nearly all dissimilar pairs
     before any full set is sent.
@@ -169,14 +184,14 @@ def _similar(items: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
         pairs.join(side(marked, "a"), "a")
         .join(side(marked, "b"), "b")
         .where(apart * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent))
-        .select("a", "b", "line_set")
+        .select("a", "b")
     )
     common = F.size(F.array_intersect("items_a", "items_b"))
     return (
         close.join(side(items, "a"), "a")
         .join(side(items, "b"), "b")
         .where(common * 100 >= (F.size("items_a") + F.size("items_b") - common) * percent)
-        .select("line_set", F.col("b").alias("first"))
+        .select(F.col("b").alias("first"))
         .distinct()
     )
 
@@ -191,18 +206,10 @@ def remove_repeated_lines(docs: DataFrame, percent: int = MIN_PERCENT) -> DataFr
     in the order. Rows that share a ``doc_id`` are treated alike: a line number removed from one of
     them is removed from all.
     """
-    removed = cut_lineage(
-        repeated_lines(docs.select("doc_id", "text"), percent)
-        .groupBy(F.col("doc_id").alias("id"))
-        .agg(F.collect_set("line_no").alias("gone"))
-    )
-    # About 64 bytes for each document and 4 for each line number.
-    size = removed.agg(F.coalesce(F.sum(F.size("gone") * 4 + 64), F.lit(0))).first()[0]
-    if size <= BROADCAST_BYTES:
-        removed = F.broadcast(removed)
+    removed, _ = _by_document(repeated_lines(docs.select("doc_id", "text"), percent))
     joined = docs.select(F.struct("*").alias("doc")).join(removed, F.col("doc.doc_id").eqNullSafe(F.col("id")), "left")
-    lines = joined.select("doc", "gone", F.when(F.col("gone").isNotNull(), F.split("doc.text", "\n")).alias("lines"))
-    kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "gone")
+    lines = joined.select("doc", "numbers", F.when(F.col("numbers").isNotNull(), F.split("doc.text", "\n")).alias("lines"))
+    kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "numbers")
     text = F.array_join(F.transform(kept, lambda i: F.get("lines", i)), "\n")
     text = F.when(F.col("lines").isNull(), F.col("doc.text")).otherwise(text)
     return lines.select(*(text.alias(c) if c == "text" else F.col("doc").getField(c).alias(c) for c in docs.columns))
