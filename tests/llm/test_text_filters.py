@@ -54,9 +54,11 @@ def test_contamination_matches_a_search_for_every_window(spark):
     assert empty.count() == 0 and decontaminate.contamination(d.limit(0), b).count() == 0
 
 
-@pytest.mark.parametrize("broadcast_bytes", [0, repeated_lines.BROADCAST_BYTES])
-def test_repeated_lines_match_a_comparison_of_all_lines(spark, monkeypatch, broadcast_bytes):
+@pytest.mark.parametrize("broadcast_bytes, common_lines", [(0, 3), (repeated_lines.BROADCAST_BYTES, repeated_lines.COMMON_LINES)])
+def test_repeated_lines_match_a_comparison_of_all_lines(spark, monkeypatch, broadcast_bytes, common_lines):
     monkeypatch.setattr(repeated_lines, "BROADCAST_BYTES", broadcast_bytes)
+    # Common shingles come last in the order, which must not change a result.
+    monkeypatch.setattr(repeated_lines, "COMMON_LINES", common_lines)
     rnd = random.Random(6)
     vocabulary = [f"w{i}" for i in range(200)]
     pool = [" ".join(rnd.choices(vocabulary, k=n)) for n in (3, 4, 5, 6, 12, 30, 80)]
