@@ -115,3 +115,11 @@ def test_jobs_take_in_deliveries_that_arrive_later(spark, scratch):
     weeks = jobs.stream_store_week_upsert(spark, scratch).collect()
     assert {(r["store"], r["year_week"]): (r["weekly_sales"], r["days"]) for r in weeks} == EXPECTED_WEEKS
     assert {r["batch_id"]: r["rows"] for r in jobs.stream_validation_counts(spark, scratch).collect()} == {1: 3, 2: 2, 3: 2}
+
+
+def test_validation_counts_write_no_folder_for_each_delivery(spark, scratch):
+    # Made-up deliveries of one row each.
+    rows = [(1, dt.date(2021, 1, 4), 1, 1, 1, 0, "0", 0, "D01", i, dt.datetime(2021, 1, 5)) for i in range(40)]
+    validation_counts.count_batch(spark, spark.createDataFrame(rows, STORE_DAYS_SCHEMA), 0, scratch)
+    assert sum(len(folders) for _, folders, _ in os.walk(scratch)) == 4
+    assert validation_counts.read_result(spark, scratch).count() == 40

@@ -4,33 +4,28 @@ For every delivery (``batch_id``): rows, rows rejected for a NULL in a required
 column, copies (rows minus distinct rows, all eleven columns compared with
 NULL equal to NULL) and the first and last ``loaded_at``.
 
-Each micro-batch first reduces its rows to distinct rows with a multiplicity
-and stores them under (``batch_id``, micro-batch id) partitions. The counts of
-the deliveries it touched are then recomputed from all stored partitions of
-those deliveries and replace their rows in the counts table. A delivery split
-across micro-batches is therefore still counted exactly, and a replayed
-micro-batch overwrites its own partitions instead of adding to them, so a
-restart neither loses nor double counts rows. Counts are emitted as each
-micro-batch completes.
+Each micro-batch reduces its rows to distinct rows with a multiplicity and
+stores them in a folder of its own, named by the micro-batch id. The counts of its
+deliveries go to another such folder, and the latest counts of a delivery are valid.
+A delivery split across micro-batches is counted from all of its stored rows, so it is
+still counted exactly. A replayed micro-batch overwrites its own folders instead of
+adding to them, so a restart neither loses nor double counts rows. The number of
+folders and files does not depend on the number of deliveries. Counts are emitted as
+each micro-batch completes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.plans.storage import BYTES_PER_TRIGGER, broadcast_if_small, cut_lineage, path_exists
+from tillroll.plans.storage import BYTES_PER_TRIGGER, broadcast_if_small, cut_lineage
 from tillroll.sources.tables import REQUIRED_COLUMNS, STORE_DAY_COLUMNS, STORE_DAYS_SCHEMA
 
 ROW_SCHEMA = T.StructType(
-    [f for f in STORE_DAYS_SCHEMA.fields if f.name != "batch_id"]
-    + [
-        T.StructField("cnt", T.LongType()),
-        T.StructField("batch_id", T.LongType()),
-        T.StructField("epoch", T.LongType()),
-    ]
+    [*STORE_DAYS_SCHEMA.fields, T.StructField("cnt", T.LongType()), T.StructField("epoch", T.LongType())]
 )
 COUNTS_SCHEMA = T.StructType(
     [
@@ -40,6 +35,7 @@ COUNTS_SCHEMA = T.StructType(
         T.StructField("first_loaded_at", T.TimestampNTZType()),
         T.StructField("last_loaded_at", T.TimestampNTZType()),
         T.StructField("batch_id", T.LongType()),
+        T.StructField("epoch", T.LongType()),
     ]
 )
 
@@ -61,34 +57,23 @@ def delivery_counts(distinct_rows: DataFrame) -> DataFrame:
 
 
 def count_batch(spark: SparkSession, batch: DataFrame, epoch: int, target: str) -> None:
-    """Store one micro-batch's distinct rows and refresh the counts of its deliveries."""
-    row_path, count_path = f"{target}/rows", f"{target}/counts"
-    distinct = batch.groupBy(*STORE_DAY_COLUMNS).agg(F.count(F.lit(1)).alias("cnt")).persist()
-    try:
-        (
-            distinct.withColumn("epoch", F.lit(epoch).cast("bigint"))
-            .hint("rebalance", "batch_id")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id", "epoch")
-            .parquet(row_path)
-        )
-        touched = cut_lineage(distinct.select("batch_id").distinct())
-    finally:
-        distinct.unpersist()
-    if touched.isEmpty() or not path_exists(spark, row_path):
-        return
-    stored = spark.read.schema(ROW_SCHEMA).parquet(row_path)
-    stored = stored.join(broadcast_if_small(touched), "batch_id", "left_semi")
-    merged = stored.groupBy(*STORE_DAY_COLUMNS).agg(F.sum("cnt").alias("cnt"))
-    (
-        delivery_counts(merged)
-        .hint("rebalance", "batch_id")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(count_path)
-    )
+    """Store one micro-batch's distinct rows and the counts of its deliveries."""
+    rows = batch.where("batch_id is not null").groupBy(*STORE_DAY_COLUMNS).agg(F.count(F.lit(1)).alias("cnt"))
+    rows.write.mode("overwrite").parquet(f"{target}/rows/epoch={epoch}")
+    stored = spark.read.schema(ROW_SCHEMA).parquet(f"{target}/rows")
+    own, others = stored.where(F.col("epoch") == epoch), stored.where(F.col("epoch") < epoch)
+    counts = cut_lineage(delivery_counts(own))
+    # Deliveries come in order, so this range leaves out the files of nearly all earlier ones.
+    low, high = counts.agg(F.min("batch_id"), F.max("batch_id")).first()
+    others = others.where(F.col("batch_id").between(low, high))
+    begun = others.select("batch_id").distinct().join(counts, "batch_id", "left_semi")
+    begun = cut_lineage(begun)
+    if not begun.isEmpty():
+        begun = broadcast_if_small(begun)
+        whole = own.unionByName(others).join(begun, "batch_id", "left_semi")
+        whole = whole.groupBy(*STORE_DAY_COLUMNS).agg(F.sum("cnt").alias("cnt"))
+        counts = counts.join(begun, "batch_id", "left_anti").unionByName(delivery_counts(whole))
+    counts.write.mode("overwrite").parquet(f"{target}/counts/epoch={epoch}")
 
 
 def start(
@@ -117,8 +102,10 @@ def start(
 
 
 def read_result(spark: SparkSession, target: str) -> DataFrame:
-    """The counts table: one row per delivery seen so far."""
-    return spark.read.schema(COUNTS_SCHEMA).parquet(f"{target}/counts").select(
+    """The latest counts of each delivery seen so far."""
+    latest = Window.partitionBy("batch_id").orderBy(F.desc("epoch"))
+    counts = spark.read.schema(COUNTS_SCHEMA).parquet(f"{target}/counts").withColumn("_v", F.row_number().over(latest))
+    return counts.where("_v = 1").select(
         "batch_id", "rows", "rejected_rows", "copy_rows", "first_loaded_at", "last_loaded_at"
     )
 
