@@ -59,3 +59,14 @@ def test_effects_that_the_data_leave_open_are_null(spark):
     assert got["promo"]["coefficient"] is None and got["school_holiday"]["coefficient"] is None
     assert got["state_holiday"]["coefficient"] is not None
     assert {tuple(r) for r in fitted(spark, []).values()} == {(e, 0, None, None) for e in ("promo", "school_holiday", "state_holiday")}
+
+
+def test_stores_that_span_batches_are_fitted_whole(spark):
+    rows = panel(5)
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    try:
+        got = fitted(spark, rows)
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    assert np.allclose([r["coefficient"] for r in got.values()], dense_fit(rows), rtol=1e-8)

@@ -29,33 +29,51 @@ def fit_input(panel: DataFrame) -> DataFrame:
 def _products(days: DataFrame, dates: list) -> np.ndarray:
     """Sums of products of all columns of the fit, each measured from its store's mean.
 
-    The columns are one for each date, the three flags and the logarithm of sales. A store has one row for each day, so it
-    is small. Each task adds up its own stores. The sums then travel by matrix row and are added there, so that only the
+    The columns are one for each date, the three flags and the logarithm of sales. The columns of dates are never written out:
+    for a store with ``n`` days their products are 1 at each of its days, less ``1 / n`` at each pair of them. Each task adds up
+    its own stores, as many at a time as a batch has. The sums then travel by matrix row and are added there, so that only the
     final matrix, whose size the calendar bounds, reaches the driver.
     """
-    size = len(dates) + len(EFFECTS) + 1
-    place = days.sparkSession.sparkContext.broadcast({d: i for i, d in enumerate(dates)})
-    names = ["date", *EFFECTS, "log_sales"]
+    n_dates = len(dates)
+    size = n_dates + len(EFFECTS) + 1
+    calendar = days.sparkSession.sparkContext.broadcast(np.array(dates, "datetime64[D]"))
+    values = [*EFFECTS, "log_sales"]
 
     def add_stores(batches):
-        total, store, rows = np.zeros((size, size)), None, []
-
-        def add():
-            columns = np.zeros((len(rows), size))
-            columns[np.arange(len(rows)), [place.value[r[0]] for r in rows]] = 1
-            columns[:, len(place.value) :] = [r[1:] for r in rows]
-            columns -= columns.mean(0)
-            np.add(total, columns.T @ columns, out=total)
-
+        total = np.zeros((size, size))
+        by_date, cross, rest = total[:n_dates, :n_dates], total[:n_dates, n_dates:], total[n_dates:, n_dates:]
+
+        def add(rows):
+            stores = rows.column("store").to_numpy()
+            starts = np.flatnonzero(np.append(True, stores[1:] != stores[:-1]))
+            counts = np.diff(np.append(starts, len(stores)))
+            store = np.repeat(np.arange(len(starts)), counts)
+            place = np.searchsorted(calendar.value, rows.column("date").to_numpy())
+            known = np.column_stack([rows.column(c).to_numpy() for c in values])
+            known -= (np.add.reduceat(known, starts) / counts[:, None])[store]
+            open_days = np.zeros((len(starts), n_dates))
+            open_days[store, place] = 1 / np.sqrt(counts[store])
+            by_date[...] -= open_days.T @ open_days
+            by_date[np.diag_indices(n_dates)] += np.bincount(place, minlength=n_dates)
+            sums = np.column_stack([np.bincount(place, column, n_dates) for column in known.T])
+            cross[...] += sums
+            total[n_dates:, :n_dates] += sums.T
+            rest[...] += known.T @ known
+
+        # The last store of a batch may go on in the next one.
+        held = None
         for batch in batches:
-            for key, *row in zip(*(batch.column(c).to_pylist() for c in ["store", *names])):
-                if key != store and rows:
-                    add()
-                    rows = []
-                store = key
-                rows.append(row)
-        if rows:
-            add()
+            rows = pa.Table.from_batches([batch])
+            rows = (pa.concat_tables([held, rows]) if held else rows).combine_chunks()
+            if not len(rows):
+                continue
+            stores = rows.column("store").to_numpy()
+            last = int(np.searchsorted(stores, stores[-1]))
+            if last:
+                add(rows.slice(0, last))
+            held = rows.slice(last)
+        if held:
+            add(held)
             yield pa.RecordBatch.from_arrays([pa.array(range(size), pa.int32()), pa.array([r.tobytes() for r in total])], ["line", "sums"])
 
     def add_tasks(batches):
