@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tillroll.operators import forecast, quality, segmentation, store_events
+from tillroll.operators import forecast, quality, robustness, segmentation, store_events
 from tillroll.plans import jobs
 from tillroll.sources import history, tables
 
@@ -141,3 +141,9 @@ def test_seasonality_of_a_store_without_sales_is_unknown(spark):
     found = {r["store"]: tuple(r)[1:] for r in segmentation.seasonality_strength(weeks(spark, rows)).collect()}
     assert found[1] == (None, None, None) and found[2] == (10.0, None, None)
     assert found[3] == pytest.approx((15.0, 50**0.5, 50**0.5 / 15))
+
+
+def test_first_keys_skip_nulls_and_copies(spark):
+    rows = [(2, 1), (1, None), (None, 1), (3, 9), (3, 9), (2, 5), (4, 1), (3, 2)]
+    df = spark.createDataFrame(rows, "a int, b int")
+    assert [tuple(r) for r in robustness.first_keys(df, ["a", "b"], 3).collect()] == [(2, 1), (2, 5), (3, 2)]

@@ -81,6 +81,17 @@ def preview(df: DataFrame, keys: list[str], limit: int = 20) -> DataFrame:
     return df.orderBy(*keys).limit(limit)
 
 
+def first_keys(df: DataFrame, keys: list[str], limit: int) -> DataFrame:
+    """The first ``limit`` distinct non-NULL values of two ``keys``, in order.
+
+    As many of the first key's values have them all. Only the rows of these few are made distinct on
+    both keys, so no task holds all keys of a large table.
+    """
+    known = df.select(*keys).dropna()
+    heads = preview(known.select(keys[0]).distinct(), keys[:1], limit)
+    return preview(known.join(F.broadcast(heads), keys[0], "left_semi").distinct(), keys, limit)
+
+
 def sales_preview(panel: DataFrame, limit: int = 20) -> DataFrame:
     return preview(panel, ["store", "date"], limit)
 
