@@ -303,3 +303,13 @@ def test_holiday_lift_hand_case(spark):
     assert set(got) == {(1, "a"), (1, None)}
     assert got[(1, "a")][:2] == (2, 3) and got[(1, "a")][2] == pytest.approx(19.0)
     assert got[(1, None)][:2] == (2, 3) and got[(1, None)][2] == pytest.approx(5.0)
+
+
+def test_gaps_across_the_bounds_of_stored_spans(spark):
+    # Days 63 and 64 after 1970-01-01, the days around it, and a repeated date.
+    dates = ["1970-03-05", "1970-03-06", "1970-03-07", "1969-12-31", "1970-01-01", "1970-01-01"]
+    df = spark.createDataFrame([(1, d) for d in dates] + [(2, dates[0])], "store long, day string").selectExpr("store", "date(day) AS date")
+    counts = quality.store_gap_counts(df, limit=None)
+    assert {r["store"]: r["gap_count"] for r in counts.collect()} == {1: 2, 2: 0}
+    # No row is multiplied on the way.
+    assert "Generate" not in counts._jdf.queryExecution().executedPlan().toString()

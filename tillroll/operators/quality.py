@@ -101,27 +101,24 @@ def store_gap_counts(days: DataFrame, limit: int | None = 20) -> DataFrame:
 
         gap_count = n - 1 - #{distinct d : d - 1 also present}
 
-    which needs only aggregations keyed by (store, date) and by store, never a
-    whole store's history in one task, so a store with very many rows cannot
-    skew it. Each row emits a mark for its own date (counting the row) and one
-    for the next day; one aggregate per (store, date), combined map-side,
-    finds the dates marked both ways, and one per store adds up. The feed is
-    read once; only the first shuffle moves raw rows (after the map-side
-    combine), the second moves one row per store day, and there is no join.
+    The dates of a store are kept as bits, 64 days to a number. The feed is read
+    once and reduced to one row for each store and 64 days before any shuffle,
+    so neither a task nor a store holds more than a few numbers for a year.
     """
-    keyed = days.select(*KEY).filter(F.col("store").isNotNull() & F.col("date").isNotNull())
-    mark = F.explode(
-        F.array(
-            F.struct(F.col("date").alias("d"), F.lit(1).alias("tag"), F.lit(1).alias("m")),
-            F.struct(F.date_add("date", 1).alias("d"), F.lit(2).alias("tag"), F.lit(0).alias("m")),
-        )
-    )
-    marks = keyed.select("store", mark.alias("_k")).select("store", "_k.d", "_k.tag", "_k.m")
-    per_day = marks.groupBy("store", "d").agg(
-        F.bit_or("tag").alias("tags"), F.sum("m").alias("rows")
+    day = F.unix_date("date")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(day, F.lit(64)).cast("int"))
+    spans = (
+        days.filter(F.col("store").isNotNull() & F.col("date").isNotNull())
+        .groupBy("store", F.shiftright(day, 6).alias("span"))
+        .agg(F.bit_or(bit).alias("present"), F.count(F.lit(1)).alias("rows"))
     )
-    out = per_day.groupBy("store").agg(
-        (F.sum("rows") - 1 - F.count_if(F.col("tags") == 3)).cast("bigint").alias("gap_count")
+    # The last day of a span comes right before the first day of the next one.
+    before = Window.partitionBy("store").orderBy("span")
+    follows = (F.lag("span").over(before) == F.col("span") - 1) & (F.lag("present").over(before) < 0)
+    joined = F.when(follows, F.col("present").bitwiseAND(1)).otherwise(0)
+    inside = F.bit_count(F.col("present").bitwiseAND(F.shiftleft("present", 1)))
+    out = spans.select("store", "rows", (inside + joined).alias("steps")).groupBy("store").agg(
+        (F.sum("rows") - 1 - F.sum("steps")).cast("bigint").alias("gap_count")
     )
     ordered = out.orderBy(F.col("gap_count").desc(), F.col("store").asc())
     return ordered.limit(limit) if limit is not None else ordered
