@@ -47,3 +47,23 @@ def test_segments_cost_least_of_all_cuts():
                 yield error(start, end) + rest, [end, *bounds]
 
     assert trend_breaks._segments(lines, len(y), noise, shortest) == [0, *min(cuts(0))[1]]
+
+
+def test_series_are_searched_together_as_they_are_alone():
+    rnd = np.random.default_rng(3)
+    series = [np.abs(np.arange(n) - n // 2) * 9.0 + 400 + rnd.normal(0, 3, n) for n in (0, 5, 16, 40, 90, 61)] + [np.zeros(30)]
+    alone = [(i, *found[1:]) for i, s in enumerate(series) for found in trend_breaks.breaks([s], 8, 5.0, 0.15)]
+    assert {i for i, *_ in alone} >= {3, 4, 5}
+    assert trend_breaks.breaks(series, 8, 5.0, 0.15) == alone
+
+
+def test_stores_that_span_batches_are_searched_whole(spark):
+    rows = [(s, 202101 + w, 1000 + 50 * s + (0 if w < 20 else 40 * (w - 20))) for s in (1, 2, 3) for w in range(40)]
+    sw = spark.createDataFrame(rows, "store long, year_week int, weekly_sales long")
+    whole = sorted(map(tuple, trend_breaks.trend_breaks(sw).collect()))
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    try:
+        assert sorted(map(tuple, trend_breaks.trend_breaks(sw).collect())) == whole and len(whole) == 3
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
