@@ -123,3 +123,16 @@ def test_validation_counts_write_no_folder_for_each_delivery(spark, scratch):
     validation_counts.count_batch(spark, spark.createDataFrame(rows, STORE_DAYS_SCHEMA), 0, scratch)
     assert sum(len(folders) for _, folders, _ in os.walk(scratch)) == 4
     assert validation_counts.read_result(spark, scratch).count() == 40
+
+
+def test_upsert_compares_versions_again_only_for_weeks_seen_before(spark, scratch, monkeypatch):
+    calls, compare = [], store_week_upsert.best_version
+    monkeypatch.setattr(store_week_upsert, "best_version", lambda days: calls.append(1) or compare(days))
+    first, second, third = (spark.createDataFrame(d, STORE_DAYS_SCHEMA) for d in deliveries())
+    store_week_upsert.upsert_batch(first, 0, scratch)
+    store_week_upsert.upsert_batch(second.where("store is not null"), 1, scratch)
+    assert len(calls) == 2
+    store_week_upsert.upsert_batch(third, 2, scratch)
+    assert len(calls) == 4
+    got = {(r["store"], r["year_week"]): (r["weekly_sales"], r["days"]) for r in store_week_upsert.read_result(spark, scratch).collect()}
+    assert got == EXPECTED_WEEKS

@@ -23,21 +23,26 @@ from tillroll.plans.storage import BYTES_PER_TRIGGER
 from tillroll.sources.tables import STORE_DAYS_SCHEMA
 
 DAY_COLUMNS = ["store", "date", "sales", "customers", "batch_id", "loaded_at"]
-STORED_SCHEMA = T.StructType([f for f in STORE_DAYS_SCHEMA.fields if f.name in DAY_COLUMNS]).add("year_week", T.IntegerType())
+STORED_FIELDS = [f for f in STORE_DAYS_SCHEMA.fields if f.name in DAY_COLUMNS] + [T.StructField("year_week", T.IntegerType())]
+STORED_SCHEMA = T.StructType(STORED_FIELDS)
 WEEK_SCHEMA = "store long, weekly_sales long, days long, year_week int"
 # Files into which a micro-batch divides the days of one week.
 FILES_PER_WEEK = 16
 
 
 def best_version(days: DataFrame) -> DataFrame:
-    """One row per (store, date): the latest delivered version."""
-    order = Window.partitionBy("store", "date").orderBy(
+    """One row per (store, date): the latest delivered version.
+
+    Rows are dealt by week and part of the stores, as they are stored and added up, so that they are shuffled once.
+    """
+    order = Window.partitionBy("year_week", "part", "store", "date").orderBy(
         F.col("loaded_at").desc(),
         F.col("batch_id").desc(),
         F.col("sales").desc_nulls_last(),
         F.col("customers").desc_nulls_last(),
     )
-    return days.withColumn("_v", F.row_number().over(order)).filter(F.col("_v") == 1).drop("_v")
+    parts = days.withColumn("part", F.pmod(F.xxhash64("store"), F.lit(FILES_PER_WEEK))).repartition("year_week", "part")
+    return parts.withColumn("_v", F.row_number().over(order)).filter(F.col("_v") == 1).drop("_v")
 
 
 def upsert_batch(batch: DataFrame, epoch: int, target: str) -> None:
@@ -45,17 +50,20 @@ def upsert_batch(batch: DataFrame, epoch: int, target: str) -> None:
     spark = batch.sparkSession
     rows = batch.filter(F.col("store").isNotNull() & F.col("date").isNotNull()).select(*DAY_COLUMNS)
     own = f"{target}/days/epoch={epoch}"
-    versions = best_version(rows).withColumn("year_week", iso_week("date"))
-    versions.repartition("year_week", F.pmod(F.xxhash64("store"), F.lit(FILES_PER_WEEK))).write.mode("overwrite").partitionBy(
-        "year_week"
-    ).parquet(own)
+    versions = best_version(rows.withColumn("year_week", iso_week("date"))).drop("part")
+    versions.write.mode("overwrite").partitionBy("year_week").parquet(own)
     # The calendar bounds the number of weeks.
-    touched = [r["year_week"] for r in spark.read.schema(STORED_SCHEMA).parquet(own).select("year_week").distinct().collect()]
-    days = spark.read.schema(STORED_SCHEMA).parquet(f"{target}/days").filter(F.col("year_week").isin(touched))
-    weeks = best_version(days).groupBy("store", "year_week").agg(
-        F.sum("sales").alias("weekly_sales"), F.count(F.lit(1)).alias("days")
-    )
-    weeks.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("year_week").parquet(f"{target}/weeks")
+    added = spark.read.schema(STORED_SCHEMA).parquet(own)
+    touched = [r["year_week"] for r in added.select("year_week").distinct().collect()]
+    days = spark.read.schema(T.StructType([*STORED_FIELDS, T.StructField("epoch", T.LongType())])).parquet(f"{target}/days").filter(F.col("year_week").isin(touched))
+    # Only weeks that other micro-batches have too can hold a day twice.
+    shared = [r["year_week"] for r in days.filter(F.col("epoch") != epoch).select("year_week").distinct().collect()]
+    again = F.col("year_week").isin(shared)
+    days = added.filter(~again).unionByName(best_version(days.filter(again).drop("epoch")).drop("part")) if shared else added
+    weeks = days.groupBy("store", "year_week").agg(F.sum("sales").alias("weekly_sales"), F.count(F.lit(1)).alias("days"))
+    weeks.hint("rebalance", "year_week").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        "year_week"
+    ).parquet(f"{target}/weeks")
 
 
 def start(
