@@ -91,6 +91,25 @@ def test_repeated_lines_match_a_comparison_of_all_lines(spark, monkeypatch, broa
     assert repeated_lines.remove_repeated_lines(frame.limit(0)).count() == 0
 
 
+def test_lines_that_only_share_a_phrase_are_not_compared_in_full(spark, monkeypatch):
+    compared = []
+    similar = repeated_lines._similar
+
+    def counted(docs, pairs, percent):
+        compared.append(pairs.distinct().count())
+        return similar(docs, pairs, percent)
+
+    monkeypatch.setattr(repeated_lines, "_similar", counted)
+    rnd = random.Random(8)
+    text = lambda n: " ".join(f"w{rnd.randrange(10**6)}" for _ in range(n))
+    phrase = text(12)
+    docs = [(i, f"{text(12)} {phrase} {text(12)}") for i in range(300)]
+    docs += [(1000 + i, docs[i][1] + " end") for i in range(20)]
+    got = repeated_lines.remove_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string"))
+    assert {r["doc_id"] for r in got.where("text = ''").collect()} == set(range(1000, 1020))
+    assert 20 <= sum(compared) <= 60
+
+
 def test_repeats_of_short_lines_are_removed(spark):
     docs = [(1, "les.\n\n今天天气很好我们去公园散步\none two three"), (2, "Les.\r\n\n \t\none two"), (3, "\tles.\n\n今天天气很好我们去公园散步\nles. les.")]
     got = repeated_lines.remove_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string"))

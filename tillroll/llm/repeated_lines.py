@@ -2,8 +2,9 @@
 
 An exact set-similarity join on the lines' five-word shingles. Shingles have one
 order for all lines, and only the first of a line, its prefix, are joined: two
-lines with a high Jaccard similarity share one of them. Sizes and places in that
-order rule out most remaining pairs before the full sets are compared.
+lines with a high Jaccard similarity share one of them. Sizes, places in that
+order and 128 bits for each line rule out most remaining pairs while they are
+joined, so they are never written.
 
 Shingles follow their hashes, except that those found in very many lines come last. This only
 orders shingles and cannot change a result.
@@ -16,16 +17,18 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.plans.storage import cut_lineage
+from tillroll.plans.storage import broadcast_if_small, cut_lineage
 
 SHINGLE_WORDS = 5
 BLANKS = " \t\r\x0b\f"
 MIN_PERCENT = 80
-# Shingles that more lines than this have in their prefixes come last in the order, up to a number of them.
+# Shingles come last in the order, up to a number of them, if more lines than this have them in their prefixes and are unlike the first such line.
 COMMON_LINES = 1_000
 MAX_COMMON = 128
 # Shingles are shuffled, and texts too large to avoid it, in so many portions, one after the other. Disk is needed for one at a time.
 PORTIONS = 4
+# Up to so many shingles, about 200 MB on disk, go in one portion.
+KEYS_AT_ONCE = 5_000_000
 # Line numbers are broadcast up to this size; beyond it the texts are shuffled to them.
 BROADCAST_BYTES = 64 << 20
 
@@ -65,36 +68,63 @@ def _prefix(items: str, percent: int) -> Column:
     return F.slice(items, F.lit(1), (F.size(items) - F.ceil(F.size(items) * percent / 100) + 1).cast("int"))
 
 
-def _lists(lines: DataFrame) -> DataFrame:
-    """``(key, n_lines, line)``: the lines of each shingle that more than one of them has in its prefix."""
-    keys = lines.select("doc_id", "line_no", "n", F.posexplode("prefix").alias("at", "key"))
-    keys = keys.select("key", "doc_id", "line_no", "n", (F.col("n") - F.col("at")).alias("left"))
+def _lists(lines: DataFrame, percent: int, wanted: DataFrame | None = None) -> DataFrame:
+    """``(key, n_lines, line, head)``: the lines of each shingle, or of those in ``wanted(key)``, that more than one of them has in its prefix.
+
+    ``head`` is the place of the first line of the list, or NULL where that line is not earlier or cannot be similar. Two lines
+    that cannot be similar are left out if they are the whole list.
+    """
+    line = F.struct(F.struct("doc_id", "line_no").alias("first"), "n", (F.col("n") - F.col("at")).alias("left"), "marks0", "marks1")
     same = Window.partitionBy("key")
-    line = F.struct(F.struct("doc_id", "line_no").alias("first"), "n", "left")
-    portions = (
-        cut_lineage(
-            keys.where(F.pmod("key", F.lit(PORTIONS)) == i)
-            .withColumn("n_lines", F.count("*").over(same))
+    head = F.when(_may_match("head", "line", percent), F.col("head.first"))
+    keys = lines.select("*", F.posexplode("prefix").alias("at", "key")).select("key", line.alias("line"))
+    if wanted is not None:
+        keys = keys.join(broadcast_if_small(wanted), "key", "left_semi")
+
+    def portion(i: int, of: int) -> DataFrame:
+        return cut_lineage(
+            (keys if of == 1 else keys.where(F.pmod("key", F.lit(of)) == i))
+            .withColumns({"n_lines": F.count("*").over(same), "head": F.min("line").over(same)})
             .where("n_lines > 1")
-            .select("key", "n_lines", line.alias("line"))
+            .withColumn("head", head)
+            .where("n_lines > 2 or head is not null")
         )
-        for i in range(PORTIONS)
-    )
-    return reduce(DataFrame.union, portions)
+
+    few = (lines.agg(F.sum(F.size("prefix"))).first()[0] or 0) <= KEYS_AT_ONCE
+    of = 1 if few else PORTIONS
+    return reduce(DataFrame.union, (portion(i, of) for i in range(of)))
+
+
+def _may_match(earlier: str, line: str, percent: int) -> Column:
+    """Whether ``earlier`` comes first, and sizes, places in the shared list and marks leave room for enough overlap.
+
+    Two lines differ in at least as many shingles as their marks differ in bits. That rules out nearly all dissimilar pairs.
+    """
+    of = lambda name: (F.col(f"{earlier}.{name}"), F.col(f"{line}.{name}"))
+    both = sum(of("n"))
+    apart = sum(F.bit_count(x.bitwiseXOR(y)) for x, y in (of("marks0"), of("marks1")))
+    before = F.col(f"{earlier}.first") < F.col(f"{line}.first")
+    return before & (F.least(*of("left"), *of("n")) * (100 + percent) >= both * percent) & (apart * (100 + percent) <= both * (100 - percent))
+
+
+def _common(unsettled: DataFrame) -> list[int]:
+    """The shingles that most lines of ``unsettled(key)`` share, if they are very many."""
+    common = unsettled.groupBy("key").agg(F.count("*").alias("n_lines")).where(F.col("n_lines") > COMMON_LINES)
+    return [r["key"] for r in common.orderBy(F.desc("n_lines"), "key").limit(MAX_COMMON).collect()]
 
 
-def _common_last(docs: DataFrame, lines: DataFrame, lists: DataFrame, percent: int) -> DataFrame | None:
-    """``lines`` with prefixes in which the most common shingles come last, or None if no shingle is that common."""
-    common = lists.where(F.col("n_lines") > COMMON_LINES).groupBy("key").agg(F.first("n_lines").alias("n_lines"))
-    found = [r["key"] for r in common.orderBy(F.desc("n_lines"), "key").limit(MAX_COMMON).collect()]
-    if not found:
-        return None
-    last = F.array(*(F.lit(k) for k in reversed(found))).cast("array<long>")
+def _common_last(docs: DataFrame, lines: DataFrame, common: list[int], percent: int) -> DataFrame:
+    """The lists that ``lines`` with a common shingle in the prefix are in once such shingles come last.
+
+    Only these lines get another prefix, so only the lists of its shingles are made again.
+    """
+    last = F.array(*(F.lit(k) for k in reversed(common))).cast("array<long>")
     hit = F.arrays_overlap("prefix", last)
     items = _items(docs, lines.where(hit).select(F.struct("doc_id", "line_no").alias("first")))
     moved = items.withColumn("items", F.concat(F.array_except(F.sort_array("items"), last), F.array_intersect(last, "items")))
-    moved = moved.select("first.doc_id", "first.line_no", F.size("items").alias("n"), _prefix("items", percent).alias("prefix"))
-    return lines.where(~hit).select(*moved.columns).union(cut_lineage(moved))
+    moved = cut_lineage(moved.select("first.doc_id", "first.line_no", F.size("items").alias("n"), *_marks(), _prefix("items", percent).alias("prefix")))
+    wanted = cut_lineage(moved.select(F.explode("prefix").alias("key")).distinct())
+    return _lists(lines.where(~hit).select(*moved.columns).union(moved), percent, wanted)
 
 
 def repeated_lines(docs: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
@@ -104,40 +134,47 @@ def repeated_lines(docs: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
     """
     written = _split_lines(docs).where(F.btrim("line", F.lit(BLANKS)) != "")
     items = _shingled(written).select("doc_id", "line_no", F.sort_array(F.array_distinct("shingles")).alias("items"))
-    sets = items.select(
-        "doc_id", "line_no", F.xxhash64("items").alias("line_set"), F.size("items").alias("n"), _prefix("items", percent).alias("prefix")
-    )
+    # A set as small as that can only be similar to an equal one.
+    small = F.size("items") * 100 < (F.size("items") + 1) * percent
+    prefix = F.when(~small, _prefix("items", percent)).alias("prefix")
+    sets = items.select("doc_id", "line_no", F.xxhash64("items").alias("line_set"), F.size("items").alias("n"), *_marks(), prefix)
     # Lines with the same shingles: all but the first are copies, and only the first is compared with others.
     copy = F.rank().over(Window.partitionBy("line_set").orderBy("doc_id", "line_no")) > 1
-    ranked = sets.withColumn("copy", copy)
-    lines = cut_lineage(ranked.select("doc_id", "line_no", "n", "copy", F.when(~F.col("copy"), F.col("prefix")).alias("prefix")))
+    lines = cut_lineage(sets.withColumn("copy", copy).drop("line_set").where("copy or prefix is not null"))
     copies = lines.where("copy").select("doc_id", "line_no")
     firsts = lines.where("not copy")
 
-    members = _lists(firsts)
-    reordered = _common_last(docs, firsts, members, percent)
-    if reordered is not None:
-        members = _lists(reordered)
     # The first line of each list settles most of the others; the rest meet all that come before them.
-    heads = members.groupBy("key").agg(F.min("line").alias("earlier"))
-    items = _items(docs, members.select("line.first"))
-    near = cut_lineage(_similar(items, _candidates(members.join(heads, "key"), percent), percent))
-    open_lines = members.join(near, F.col("line.first") == near["first"], "left_anti")
-    others = members.select("key", F.col("line").alias("earlier")).join(heads.withColumnRenamed("earlier", "head"), "key")
-    rest = open_lines.join(others.where("earlier <> head").drop("head"), "key")
-    near = near.union(_similar(items, _candidates(rest, percent), percent))
+    lists = _lists(firsts, percent)
+    near = _near_heads(docs, lists, percent)
+    common = _common(_unsettled(lists, near))
+    met = []
+    if common:
+        lists = lists.where(~F.col("key").isin(common))
+        moved = _common_last(docs, firsts, common, percent)
+        near = near.union(_near_heads(docs, moved, percent))
+        met.append(_earlier(moved, near, percent))
+    met.append(_earlier(lists, near, percent))
+    near = near.union(_similar(docs, reduce(DataFrame.union, met), percent))
     return copies.union(near.select("first.doc_id", "first.line_no"))
 
 
-def _candidates(pairs: DataFrame, percent: int) -> DataFrame:
-    """Distinct pairs whose sizes and places in the shared list leave room for enough overlap."""
-    room = F.least("earlier.left", "line.left", "earlier.n", "line.n")
-    return (
-        pairs.where(F.col("earlier.first") < F.col("line.first"))
-        .where(room * (100 + percent) >= (F.col("earlier.n") + F.col("line.n")) * percent)
-        .select(F.col("earlier.first").alias("a"), F.col("line.first").alias("b"))
-        .distinct()
-    )
+def _near_heads(docs: DataFrame, lists: DataFrame, percent: int) -> DataFrame:
+    """``first`` of the lines that are similar to the first line of one of their lists."""
+    pairs = lists.where("head is not null").select(F.col("head").alias("a"), F.col("line.first").alias("b"))
+    return cut_lineage(_similar(docs, pairs, percent))
+
+
+def _unsettled(lists: DataFrame, near: DataFrame) -> DataFrame:
+    """The lines of ``lists`` that have more to meet than the first line and are not in ``near(first)``."""
+    return lists.where("n_lines > 2").select("key", "line").join(near, F.col("line.first") == near["first"], "left_anti")
+
+
+def _earlier(lists: DataFrame, near: DataFrame, percent: int) -> DataFrame:
+    """The places ``(a, b)`` of each unsettled line ``b`` and of those before it in its lists that may be similar."""
+    others = lists.where("n_lines > 2").select("key", F.col("line").alias("earlier"))
+    met = _unsettled(lists, near).join(others, "key").where(_may_match("earlier", "line", percent))
+    return met.select(F.col("earlier.first").alias("a"), F.col("line.first").alias("b"))
 
 
 def _by_document(places: DataFrame) -> tuple[DataFrame, bool]:
@@ -163,33 +200,23 @@ def _items(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, (portion(i, of) for i in range(of)))
 
 
-def _marks(half: int) -> Column:
-    """Half of 128 bits, each of which tells whether the line has an odd number of the shingles that share it."""
+def _marks() -> list[Column]:
+    """128 bits in two columns, each of which tells whether the line has an odd number of the shingles that share it."""
     bit = lambda s: F.call_function("shiftleft", F.lit(1).cast("long"), s.bitwiseAND(63).cast("int"))
-    own = lambda s: F.shiftright(s, 6).bitwiseAND(1) == half
-    return F.aggregate("items", F.lit(0).cast("long"), lambda marks, s: F.when(own(s), marks.bitwiseXOR(bit(s))).otherwise(marks))
+    own = lambda s, half: F.shiftright(s, 6).bitwiseAND(1) == half
+    flip = lambda half: lambda marks, s: F.when(own(s, half), marks.bitwiseXOR(bit(s))).otherwise(marks)
+    return [F.aggregate("items", F.lit(0).cast("long"), flip(half)).alias(f"marks{half}") for half in (0, 1)]
 
 
-def _similar(items: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
-    """``first`` of the later lines of those pairs that are similar enough.
-
-    Two lines differ in at least as many shingles as their marks differ in bits. That rules out nearly all dissimilar pairs
-    before any full set is sent.
-    """
-    pairs = cut_lineage(pairs)
-    marked = items.select("first", F.size("items").alias("n"), *(_marks(i).alias(f"marks{i}") for i in (0, 1)))
-    side = lambda table, name: table.select(*(F.col(c).alias(name if c == "first" else f"{c}_{name}") for c in table.columns))
-    apart = F.bit_count(F.col("marks0_a").bitwiseXOR(F.col("marks0_b"))) + F.bit_count(F.col("marks1_a").bitwiseXOR(F.col("marks1_b")))
-    close = (
-        pairs.join(side(marked, "a"), "a")
-        .join(side(marked, "b"), "b")
-        .where(apart * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent))
-        .select("a", "b")
-    )
+def _similar(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """``first`` of the later lines of those pairs of places ``(a, b)`` whose full shingle sets are similar enough."""
+    pairs = cut_lineage(pairs.distinct())
+    items = _items(docs, pairs.select(F.explode(F.array("a", "b")).alias("first")))
+    side = lambda name: items.select(F.col("first").alias(name), F.col("items").alias(f"items_{name}"))
     common = F.size(F.array_intersect("items_a", "items_b"))
     return (
-        close.join(side(items, "a"), "a")
-        .join(side(items, "b"), "b")
+        pairs.join(side("a"), "a")
+        .join(side("b"), "b")
         .where(common * 100 >= (F.size("items_a") + F.size("items_b") - common) * percent)
         .select(F.col("b").alias("first"))
         .distinct()
