@@ -71,6 +71,15 @@ def test_each_route_alone_finds_all_links(spark, boundary, monkeypatch):
     assert {tuple(r) for r in sd.document_components(docs).collect()} == brute_force(rows)
 
 
+def test_a_large_group_of_near_copies_has_fewer_keys_than_shingles(spark):
+    words = [f"w{i}" for i in range(104)]
+    rows = [(i, " ".join(words[: i % 104] + [f"x{i}"] + words[i % 104 + 1 :])) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    sets = sd.shingle_sets(docs).where("items is not null")
+    assert sd._keys(sets, 80).count() < 400 * 100
+    assert {tuple(r) for r in sd.document_components(docs).collect()} == {(i, 100, 0) for i in range(400)}
+
+
 def test_empty_table_repeated_rows_and_clashing_columns(spark):
     schema = "doc_id long, text string, set_id string, n int, items string, label string"
     assert sd.document_components(spark.createDataFrame([], schema)).count() == 0

@@ -9,11 +9,13 @@ Candidates come from two routes. For light (small) sets every two-shingle
 subset of the rarest-first prefix is a key: two sets that overlap enough have a
 subset in common. For heavy (large) sets there would be too many subsets, so they
 scan the inverted lists of single prefix shingles. The size that parts them is
-where the summed cost of both routes is least.
+where the summed cost of both routes is least, among the sizes at which a set has
+no more subsets than shingles.
 
 Within a list, sets are first compared with one hub. Only sets that are not yet
-connected to the rest of the list are then compared with all of it, so that a
-large group of near copies needs about one comparison for each member.
+connected to the rest of the list then meet all of it, so that a large group of
+near copies needs about one comparison for each member. A few bits for each set
+rule out nearly all dissimilar pairs while these are joined, so they are never written.
 """
 
 from __future__ import annotations
@@ -35,6 +37,8 @@ SHINGLE_WORDS = 5
 MIN_PERCENT = 80
 # Text that one partition of the shingle count takes in.
 BYTES_PER_PARTITION = 16 << 20
+# 64-bit numbers in the marks of a set.
+MARKS = 8
 
 
 def _set_id(items: np.ndarray) -> int:
@@ -89,12 +93,20 @@ def _parted(batches, packed: list[tuple]):
         yield batch.filter(pc.invert(is_packed))
 
 
+def _marks(items: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The marks of sets whose shingles follow each other in ``items``, ``MARKS`` numbers for each set."""
+    marks = np.zeros(len(counts) * MARKS, np.int64)
+    place = np.repeat(np.arange(len(counts)) * MARKS, counts) + (items >> 6) % MARKS
+    np.bitwise_xor.at(marks, place, np.int64(1) << (items & 63))
+    return marks
+
+
 def shingle_sets(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = MIN_PERCENT) -> DataFrame:
-    """``(doc_id, n, set_id, items)``: all documents, and the shingle sets that may have a partner.
+    """``(doc_id, n, set_id, items, marks)``: all documents, and the shingle sets that may have a partner.
 
     Rows with NULL ``items`` describe one document each: the number of its shingles and the id of their set, a 64-bit digest (NULL for no
     words). Two of a billion different sets share one with a chance of 3 %. The other rows are sets. Their ``items`` are the shingles that occur in other
-    sets too, as structs of the number of such sets and the shingle, rarest first.
+    sets too, as structs of the number of such sets and the shingle, rarest first. Each bit of ``marks`` tells whether an odd number of them share it.
 
     Each text is read once. Its shingles travel packed, first to the part of the hash space where their sets are counted, then
     back to their set. The part stands for the topmost bits of a shingle's hash, so only 40 bits are sent. A task sends equal sets once.
@@ -144,14 +156,15 @@ def shingle_sets(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = MIN
         if shared.any():
             yield _pack(*(x[shared] for x in (ids % parts, ids, sizes, items, holders)))
 
-    names = ["doc_id", "n", "set_id", "items"]
+    names = ["doc_id", "n", "set_id", "items", "marks"]
     pair = pa.struct([("holders", pa.int64()), ("item", pa.int64())])
 
     def gather(batches):
         packed: list[tuple] = []
         for batch in _parted(batches, packed):
             columns = [batch.column(c) for c in names[:3]]
-            yield pa.RecordBatch.from_arrays([*columns, pa.nulls(len(batch), pa.list_(pair))], names)
+            none = [pa.nulls(len(batch), pa.list_(t)) for t in (pair, pa.int64())]
+            yield pa.RecordBatch.from_arrays([*columns, *none], names)
         _, ids, sizes, items, holders = _unpack(packed, np.int64, np.uint32)
         order = np.lexsort((items, holders, ids))
         ids, sizes, items, holders = ids[order], sizes[order], items[order], holders[order]
@@ -160,7 +173,8 @@ def shingle_sets(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = MIN
         kept = np.repeat(many, counts)
         pairs = pa.StructArray.from_arrays([pa.array(holders[kept].astype(np.int64)), pa.array(items[kept])], fields=list(pair))
         offsets = pa.array(np.append(0, np.cumsum(counts[many])), pa.int32())
-        found = [pa.array(sizes[first][many].astype(np.int64)), pa.array(ids[first][many]), pa.ListArray.from_arrays(offsets, pairs)]
+        marks = pa.ListArray.from_arrays(pa.array(np.arange(many.sum() + 1) * MARKS, pa.int32()), pa.array(_marks(items[kept], counts[many])))
+        found = [pa.array(sizes[first][many].astype(np.int64)), pa.array(ids[first][many]), pa.ListArray.from_arrays(offsets, pairs), marks]
         yield pa.RecordBatch.from_arrays([pa.nulls(int(many.sum()), pa.int64()), *found], names)
 
     return (
@@ -169,7 +183,7 @@ def shingle_sets(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = MIN
         .repartitionById(parts, "part")
         .mapInArrow(count, _SENT)
         .repartitionById(parts, "part")
-        .mapInArrow(gather, "doc_id long, n long, set_id long, items array<struct<holders: long, item: long>>")
+        .mapInArrow(gather, "doc_id long, n long, set_id long, items array<struct<holders: long, item: long>>, marks array<long>")
     )
 
 
@@ -181,18 +195,23 @@ def _prefix(percent: int, extra: int):
 
 
 def heavy_from(sets: DataFrame, percent: int) -> int:
-    """The set size from which scanning inverted lists costs less than enumerating subsets."""
+    """The set size from which scanning inverted lists costs less than enumerating subsets.
+
+    Subsets are written and lists are not, so sets that have more subsets than shingles always scan lists.
+    """
     step = math.log(100 / percent)
     length = F.size(_prefix(percent, 2)).cast("double")
     scanned = F.aggregate(_prefix(percent, 1), F.lit(0).cast("long"), lambda s, x: s + x["holders"])
     costs = (
         sets.groupBy(F.floor(F.log("n") / step).alias("size_class"))
-        .agg(F.sum(length * (length - 1) / 2).alias("subsets"), F.sum(scanned).alias("lists"))
+        .agg(F.sum(length * (length - 1) / 2).alias("subsets"), F.sum(scanned).alias("lists"), F.sum("n").alias("shingles"))
         .orderBy("size_class")
         .collect()
     )
     best, boundary = total, at = sum(r["lists"] for r in costs), 0
     for r in costs:
+        if r["subsets"] > r["shingles"]:
+            break
         total += r["subsets"] - r["lists"]
         if total < best:
             best, boundary = total, math.exp((r["size_class"] + 1) * step)
@@ -237,6 +256,16 @@ def _may_fit(x: str, y: str, percent: int):
     return F.least(f"{x}.left", f"{y}.left", f"{x}.n", f"{y}.n") * (100 + percent) >= both * percent
 
 
+def _near_enough(x: str, y: str, percent: int):
+    """Whether marks, and the shingles that no other set has, leave room for enough common shingles.
+
+    Two sets differ in at least as many shared shingles as their marks differ in bits.
+    """
+    of = lambda name: (F.col(f"{x}.{name}"), F.col(f"{y}.{name}"))
+    bits = (F.bit_count(F.get(of("marks")[0], F.lit(i)).bitwiseXOR(F.get(of("marks")[1], F.lit(i)))) for i in range(MARKS))
+    return (sum(of("alone")) + sum(bits)) * (100 + percent) <= sum(of("n")) * (100 - percent)
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` of sets whose Jaccard similarity is high enough."""
     side = lambda x: sets.select(
@@ -268,19 +297,20 @@ def set_links(sets: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
     links = cut_lineage(_verified(stars, sets, percent))
     labels = component_labels(links).withColumnRenamed("node", "set_id")
 
-    labelled = sets.select("set_id", "n").join(labels, "set_id", "left")
-    members = keys.join(labelled, "set_id").select(
-        "key", F.struct("set_id", "n", "left").alias("member"), F.coalesce("label", "set_id").alias("label")
-    )
+    members = keys.join(labels, "set_id", "left").select("key", "set_id", "left", F.coalesce("label", "set_id").alias("label"))
     parts = members.groupBy("key", "label").count()
     main = parts.groupBy("key").agg(
         F.max_by("label", F.struct("count", "label")).alias("main"), F.count("*").alias("parts")
     )
-    members = cut_lineage(members.join(main.where("parts > 1").drop("parts"), "key"))
+    members = members.join(main.where("parts > 1").drop("parts"), "key")
+    described = sets.select("set_id", "n", (F.col("n") - F.size("items")).alias("alone"), "marks")
+    member = F.struct("set_id", "n", "left", "alone", "marks").alias("member")
+    members = cut_lineage(members.join(described, "set_id").select("key", "label", "main", member))
     apart = members.where("label <> main").selectExpr("key", "member as one", "label as one_label")
+    may_link = _may_fit("one", "member", percent) & _near_enough("one", "member", percent)
     rest = (
         apart.join(members, "key")
-        .where((F.col("one_label") != F.col("label")) & _may_fit("one", "member", percent))
+        .where((F.col("one_label") != F.col("label")) & may_link)
         .select(*pair("one.set_id", "member.set_id"))
         .distinct()
     )
